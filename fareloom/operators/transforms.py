@@ -42,23 +42,24 @@ def invalid_trips(df: DataFrame, start: str = PICKUP, end: str = DROPOFF) -> Dat
     return df.where(~is_valid_trip(start, end)).withColumn("reason", reason)
 
 
-def conform(df: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+def conform(df: DataFrame, mapping: dict[str, str] | None = None, keep=()) -> DataFrame:
     """Select the 20 trip columns in file order under their warehouse names.
 
     Names match case-insensitively (Spark's default resolution); values and
-    types are unchanged, and other columns are dropped.
+    types are unchanged, and other columns are dropped except those in ``keep``.
     """
     mapping = RENAMES if mapping is None else mapping
-    return df.select(*[F.col(src).alias(mapping.get(src, src)) for src, _, _ in TRIP_COLUMNS])
+    cols = [F.col(src).alias(mapping.get(src, src)) for src, _, _ in TRIP_COLUMNS]
+    return df.select(*cols, *keep)
 
 
-def conform_typed(df: DataFrame) -> DataFrame:
+def conform_typed(df: DataFrame, keep=()) -> DataFrame:
     """:func:`conform` with every column cast to its declared type.
 
     For files whose stored types drift from the declaration (a ``double``
     where ``bigint`` is declared), read with the inferred schema and cast here.
     """
-    return df.select(*[F.col(src).cast(t).alias(dst) for src, dst, t in TRIP_COLUMNS])
+    return df.select(*[F.col(src).cast(t).alias(dst) for src, dst, t in TRIP_COLUMNS], *keep)
 
 
 def with_lineage(df: DataFrame, file_name: str | Column | None = None, month=None) -> DataFrame:

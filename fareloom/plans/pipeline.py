@@ -1,0 +1,306 @@
+"""The monthly load, step by step and as whole runs.
+
+One file month moves raw files -> clean file -> staging -> fact -> mart, with
+an audit row per load::
+
+    recompress_month   validate, gate, publish one Snappy file
+    stage_month        conform, stamp lineage, replace the staging month, gate
+    promote_month      copy the staging month into the fact, audit row
+    build_mart_month   join lookups, aggregate, replace the mart month
+
+Each step replaces whole partitions, so any step can be rerun and a rerun
+equals one run (audit rows aside).  Steps collect only per-month counts.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import logging
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from fareloom.functions.months import file_month, months_between_inclusive, normalise_month
+from fareloom.functions.predicates import is_valid_trip
+from fareloom.operators.mart import build_mart, with_mart_load_time
+from fareloom.operators.transforms import cast_timestamps, conform, conform_typed, load_time
+from fareloom.plans.checks import GateError, month_counts, require_rows, with_some_valid_verdict
+from fareloom.plans.warehouse import (FACT, LOAD_LOG, MART, PAYMENTS, STAGING, VENDORS,
+                                      Warehouse)
+from fareloom.schemas import TRIP_FIELDS
+from fareloom.sources.landing import current_trips
+from fareloom.sources.parquet import export_file, read_month
+
+log = logging.getLogger(__name__)
+
+
+def month_file_name(month) -> str:
+    """Name of a month's published clean file."""
+    return f"tripdata_{normalise_month(month):%Y-%m}.parquet"
+
+
+# --------------------------------------------------------------------------- steps
+
+def recompress_month(trips: DataFrame, deliveries: DataFrame, month, target: str) -> dict:
+    """Validate one file month and publish its valid rows as one Snappy Parquet file.
+
+    The month's current rows are read with their stored schema, trip times
+    are cast to wall-clock timestamps, and total and valid rows are counted
+    by an observation on the same pass that writes the temporary file.  The
+    gate runs before the file is swapped in: a month with rows but no valid
+    row raises and leaves earlier output as it was; an empty month passes
+    and publishes an empty file.
+    """
+    spark = trips.sparkSession
+    raw = cast_timestamps(read_month(trips, deliveries, month))
+    obs = Observation(f"validation-{uuid.uuid4().hex[:8]}")
+    observed = raw.observe(obs, F.count(F.lit(1)).alias("total_rows"),
+                           F.count_if(is_valid_trip()).alias("valid_rows"))
+    clean = observed.where(is_valid_trip()).select(*[c for c in raw.columns if c != "delivery_id"])
+    stats: dict = {}
+
+    def gate():
+        got = obs.get
+        stats.update(total_rows=int(got.get("total_rows", 0) or 0),
+                     valid_rows=int(got.get("valid_rows", 0) or 0))
+        log.info("validation %s: total=%d valid=%d", normalise_month(month),
+                 stats["total_rows"], stats["valid_rows"])
+        if stats["total_rows"] > 0 and stats["valid_rows"] == 0:
+            raise GateError(f"no valid trips in month {normalise_month(month)}; nothing written")
+
+    try:
+        export_file(clean, target, before_publish=gate)
+    except RuntimeError as err:
+        if isinstance(err, GateError) or "part file" not in str(err):
+            raise
+        # An empty month writes no part file through a shuffle; publish an empty one.
+        if stats.get("total_rows", 0) == 0:
+            export_file(spark.createDataFrame([], clean.schema), target, before_publish=gate)
+        else:
+            raise
+    return stats
+
+
+def stage_month(wh: Warehouse, current: DataFrame, month, gate: bool = True) -> None:
+    """Replace the staging month with its valid current rows, then require it non-empty."""
+    m = normalise_month(month)
+    rows = current.where((F.col("partition_date") == F.lit(m)) & is_valid_trip())
+    staged = conform_typed(rows, keep=["source_file"]).withColumns({
+        "load_date": F.lit(None).cast("timestamp"),
+        "partition_date": F.lit(m),
+    })
+    wh.replace_month(STAGING, staged, m)
+    if gate:
+        require_rows(wh.read(STAGING), m)
+
+
+def audit_rows(spark: SparkSession, dag_id: str, run_id: str, counts: list[tuple[str, int]],
+               at: dt.datetime | None = None) -> DataFrame:
+    """Audit rows for (file name, rows loaded) pairs, all stamped with one load time."""
+    ts = load_time(at)
+    rows = [(dag_id, run_id, name, int(n), ts) for name, n in counts]
+    from fareloom.schemas import AUDIT_SCHEMA
+
+    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+
+
+def promote_month(wh: Warehouse, month, dag_id: str = "load_stg_to_dds", run_id: str | None = None,
+                  at: dt.datetime | None = None) -> int:
+    """Copy the staging month into the fact unchanged, with one load time, and audit it.
+
+    The fact month is defined if missing, then overwritten whole, so a rerun
+    gives the same rows.  The row count comes from an observation on the
+    write -- no second pass -- and is logged for this month only.
+    """
+    m = normalise_month(month)
+    wh.ensure_partition(FACT, m)
+    obs = Observation(f"promote-{uuid.uuid4().hex[:8]}")
+    rows = wh.read_month(STAGING, m).withColumn("load_date", F.lit(load_time(at)).cast("timestamp"))
+    wh.replace_month(FACT, rows.observe(obs, F.count(F.lit(1)).alias("n")), m)
+    n = int(obs.get.get("n", 0) or 0)
+    wh.append(LOAD_LOG, audit_rows(wh.spark, dag_id, run_id or uuid.uuid4().hex,
+                                   [(month_file_name(m), n)], at))
+    return n
+
+
+def seed_dimensions(wh: Warehouse, vendors: DataFrame, payments: DataFrame) -> None:
+    """Write both lookup tables from their seed rows; reseeding replaces them."""
+    wh.overwrite(VENDORS, vendors.select(F.col("vendor_id").cast("int"), "vendor_name"))
+    wh.overwrite(PAYMENTS, payments.select(F.col("payment_type").cast("bigint"), "payment_type_desc"))
+
+
+def mart_from_fact(fact: DataFrame, vendors: DataFrame, payments: DataFrame) -> DataFrame:
+    """Daily revenue rows from fact rows (warehouse column names)."""
+    renamed = fact.select(
+        F.col("vendor_id").alias("VendorID"), "tpep_pickup_datetime", "tpep_dropoff_datetime",
+        "passenger_count", "payment_type", "tip_amount", "total_amount", "partition_date")
+    return build_mart(renamed, vendors, payments)
+
+
+def build_mart_month(wh: Warehouse, month, at: dt.datetime | None = None) -> None:
+    """Rebuild one file month's mart rows from the fact and replace them.
+
+    A month missing from the mart is simply written; other months stay.
+    """
+    m = normalise_month(month)
+    mart = mart_from_fact(wh.read_month(FACT, m), wh.read(VENDORS), wh.read(PAYMENTS))
+    stored = with_mart_load_time(mart, at).withColumn("pickup_month", F.trunc("pickup_date", "MM"))
+    wh.replace_month(MART, stored, m)
+
+
+def replace_mart_month(wh: Warehouse, mart_rows: DataFrame, month, at: dt.datetime | None = None) -> None:
+    """Replace one file month of the stored mart with ``mart_rows``, tolerating its absence."""
+    m = normalise_month(month)
+    rows = mart_rows.where(F.col("partition_date") == F.lit(m))
+    if "load_timestamp" not in rows.columns:
+        rows = with_mart_load_time(rows, at)
+    wh.replace_month(MART, rows.withColumn("pickup_month", F.trunc("pickup_date", "MM")), m)
+
+
+# --------------------------------------------------------------------------- whole runs
+
+def refresh_month(wh: Warehouse, trips: DataFrame, deliveries: DataFrame, month,
+                  run_id: str | None = None, at: dt.datetime | None = None) -> dict:
+    """One month from raw files to mart rows and an audit row; a failed gate stops the rest."""
+    m = normalise_month(month)
+    run_id = run_id or uuid.uuid4().hex
+    stats = recompress_month(trips, deliveries, m, wh.clean_file(m))
+    stage_month(wh, current_trips(trips, deliveries, month=m), m)
+    stats["fact_rows"] = promote_month(wh, m, run_id=run_id, at=at)
+    build_mart_month(wh, m, at)
+    return stats
+
+
+def backfill(wh: Warehouse, trips: DataFrame, deliveries: DataFrame, first, last,
+             dag_id: str = "backfill", run_id: str | None = None, at: dt.datetime | None = None,
+             batch_months: int | None = None,
+             on_batch_done: Callable[[list[dt.date]], None] | None = None) -> list:
+    """Load every file month from ``first`` to ``last`` in a few multi-month jobs.
+
+    One aggregate gives every month's total and valid counts; months with
+    rows but no valid row are reported and skipped.  The remaining months are
+    written by one job per table, each replacing exactly its months'
+    partitions (months without valid rows are cleared explicitly, since a
+    dynamic overwrite cannot see them).  A month counts as done once its
+    audit row is written, after its mart partition: a restart with the same
+    ``dag_id``/``run_id`` skips done months and reloads any month cut short
+    in full.  ``batch_months`` bounds how many months one job carries.
+    """
+    spark = wh.spark
+    run_id = run_id or uuid.uuid4().hex
+    months = months_between_inclusive(first, last)
+    done = completed_months(wh, dag_id, run_id)
+    todo = [m for m in months if m not in done]
+    if not todo:
+        return []
+    in_range = F.col("partition_date").isin([F.lit(m) for m in todo])
+    stats = with_some_valid_verdict(month_counts(trips, deliveries).where(in_range)).collect()
+    by_month = {r["partition_date"]: r for r in stats}
+    failed = sorted(m for m, r in by_month.items() if not r["passed"])
+    for m in failed:
+        log.error("backfill: month %s has rows but none valid; not loaded", m)
+    load = [m for m in todo if m in by_month and m not in failed]
+    step = batch_months or max(len(load), 1)
+    seed_vendors, seed_payments = wh.read(VENDORS), wh.read(PAYMENTS)
+    for i in range(0, len(load), step):
+        batch = load[i:i + step]
+        _load_batch(wh, trips, deliveries, batch, by_month, seed_vendors, seed_payments, at)
+        counts = [(month_file_name(m), int(by_month[m]["valid_rows"])) for m in batch]
+        wh.append(LOAD_LOG, audit_rows(spark, dag_id, run_id, counts, at))
+        if on_batch_done is not None:
+            on_batch_done(batch)
+    return stats
+
+
+def completed_months(wh: Warehouse, dag_id: str, run_id: str) -> set[dt.date]:
+    """Months a backfill run has finished, read from its audit rows."""
+    audit = wh.read(LOAD_LOG).where((F.col("dag_id") == dag_id) & (F.col("run_id") == run_id))
+    rows = audit.select(file_month("file_name").alias("m")).distinct().collect()
+    return {r["m"] for r in rows if r["m"] is not None}
+
+
+def _load_batch(wh: Warehouse, trips, deliveries, batch, by_month, vendors, payments, at) -> None:
+    spark = wh.spark
+    in_batch = F.col("partition_date").isin([F.lit(m) for m in batch])
+    current = current_trips(trips, deliveries).where(in_batch & is_valid_trip())
+    staged = conform_typed(current, keep=["source_file", "partition_date"]).withColumn(
+        "load_date", F.lit(None).cast("timestamp"))
+    from fareloom.plans.warehouse import SCHEMAS
+
+    for m in [m for m in batch if int(by_month[m]["valid_rows"]) == 0]:
+        for table in (STAGING, FACT, MART):
+            wh.replace_month(table, spark.createDataFrame([], SCHEMAS[table]), m)
+    # Staging: one job, only the batch's months replaced.
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("partition_date").parquet(wh.path(STAGING)))
+    # Fact: the batch's staging months with one load time; whole months replaced.
+    fact = wh.read(STAGING).where(in_batch).withColumn(
+        "load_date", F.lit(load_time(at)).cast("timestamp"))
+    for m in batch:
+        wh.ensure_partition(FACT, m)
+    (fact.select(*wh.read(FACT).columns).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("partition_date", "source_file").parquet(wh.path(FACT)))
+    _drop_stale_files(wh, batch, fact)
+    # Mart: one aggregate over the batch's fact months.
+    mart = mart_from_fact(wh.read(FACT).where(in_batch), vendors, payments)
+    stored = with_mart_load_time(mart, at).withColumn("pickup_month", F.trunc("pickup_date", "MM"))
+    from fareloom.schemas import MART_KEYS
+
+    ordered = stored.repartition("partition_date", "pickup_month").sortWithinPartitions(
+        "partition_date", "pickup_month", *MART_KEYS)
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("partition_date", "pickup_month").parquet(wh.path(MART)))
+
+
+def _drop_stale_files(wh: Warehouse, batch, fact: DataFrame) -> None:
+    """Clear fact file partitions of the batch's months that the new load no longer has."""
+    present = {(r["partition_date"], r["source_file"])
+               for r in fact.select("partition_date", "source_file").distinct().collect()}
+    from urllib.parse import unquote
+
+    from fareloom.sources import fs
+
+    for m in batch:
+        for name in fs.list_names(wh.spark, wh.month_path(FACT, m)):
+            if name.startswith("source_file="):
+                f = unquote(name.split("=", 1)[1])
+                if (m, f) not in present:
+                    wh.clear_file(FACT, m, f)
+
+
+def apply_deliveries(wh: Warehouse, trips: DataFrame, listing: DataFrame,
+                     dag_id: str = "apply_redelivery", run_id: str | None = None,
+                     at: dt.datetime | None = None) -> None:
+    """Merge deliveries into the fact so each file's rows are its latest delivery's valid rows.
+
+    Deliveries apply in (delivered_at, delivery_id) order; the net effect of
+    a batch is that each file name holds its latest delivery's rows.  Only the
+    (month, source file) partitions of the batch's files are rewritten, in
+    one job; a latest delivery without valid rows empties its file.  One audit
+    row is appended per applied delivery.
+    """
+    from fareloom.operators.enrich import bounded_broadcast
+    from fareloom.sources.landing import current_deliveries
+
+    run_id = run_id or uuid.uuid4().hex
+    latest = current_deliveries(listing).select("delivery_id", "file_name").withColumn(
+        "partition_date", file_month("file_name"))
+    rows = trips.join(bounded_broadcast(latest), "delivery_id").where(is_valid_trip())
+    fact = conform_typed(rows, keep=[F.col("file_name").alias("source_file"), "partition_date"]) \
+        .withColumn("load_date", F.lit(load_time(at)).cast("timestamp"))
+    wh.replace_files(FACT, fact)
+    per_delivery = trips.groupBy("delivery_id").agg(F.count_if(is_valid_trip()).alias("n"))
+    with_counts = listing.select("delivery_id", "file_name", "delivered_at").join(
+        per_delivery, "delivery_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    emptied = latest.join(with_counts.select("delivery_id", "n"), "delivery_id") \
+        .where(F.col("n") == 0).select("partition_date", "file_name").collect()
+    for r in emptied:
+        wh.clear_file(FACT, r["partition_date"], r["file_name"])
+    ts = load_time(at)
+    audit = with_counts.select(
+        F.lit(dag_id).alias("dag_id"), F.lit(run_id).alias("run_id"), "file_name",
+        F.col("n").cast("bigint").alias("rows_loaded"), F.lit(ts).cast("timestamp").alias("load_ts"))
+    wh.append(LOAD_LOG, audit)

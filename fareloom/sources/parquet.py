@@ -64,7 +64,7 @@ def recompress(df: DataFrame, path: str, codec: str = "snappy") -> None:
     df.write.mode("overwrite").option("compression", codec).parquet(path)
 
 
-def export_file(df: DataFrame, path: str, codec: str = "snappy") -> str:
+def export_file(df: DataFrame, path: str, codec: str = "snappy", before_publish=None) -> str:
     """Publish ``df`` as exactly one Parquet file at ``path``, swapping it in safely.
 
     The rows are written through a fresh temporary folder beside the target;
@@ -72,17 +72,22 @@ def export_file(df: DataFrame, path: str, codec: str = "snappy") -> str:
     and removed only after the new file is in place (and restored if the
     rename fails), and the temporary folder is always removed.
     ``repartition(1)`` keeps the upstream scan parallel and funnels only the
-    final rows into the one writer task.
+    final rows into the one writer task.  ``before_publish``, if given, runs
+    after the write and before the swap; raising there leaves the old file.
+    Temporary names start with an underscore, so readers of the folder skip them.
     """
     spark = df.sparkSession
     tag = uuid.uuid4().hex[:12]
-    tmp = f"{path}._incoming-{tag}"
-    backup = f"{path}._previous-{tag}"
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    tmp = f"{parent}/_incoming-{name}-{tag}"
+    backup = f"{parent}/_previous-{name}-{tag}"
     try:
         df.repartition(1).write.mode("overwrite").option("compression", codec).parquet(tmp)
         parts = [n for n in fs.list_names(spark, tmp) if n.startswith("part-") and n.endswith(".parquet")]
         if len(parts) != 1:
             raise RuntimeError(f"expected one part file in {tmp}, found {len(parts)}")
+        if before_publish is not None:
+            before_publish()
         had_old = fs.exists(spark, path)
         if had_old:
             fs.rename(spark, path, backup)

@@ -89,10 +89,22 @@ def test_repeated_lookup_key_multiplies_trips(spark):
     assert mart.agg(F.sum("total_trips")).first()[0] == 6
 
 
+def explain_text(df) -> str:
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def test_mart_plan_is_two_broadcasts_and_one_shuffle(spark, sf001):
     from fareloom.plans.marts import daily_revenue_all_months
 
     df = daily_revenue_all_months(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("BroadcastHashJoin") >= 3 or "BroadcastExchange" in plan
+    plan = explain_text(df)
+    assert plan.count("BroadcastHashJoin") >= 3
     assert "SortMergeJoin" not in plan
+    # Only the six columns the mart needs, plus the delivery key, are read.
+    assert "ReadSchema: struct<VendorID:int,tpep_pickup_datetime:timestamp_ntz," in plan
