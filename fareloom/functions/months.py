@@ -48,10 +48,10 @@ def months_between_inclusive(first, last) -> list[dt.date]:
 def file_month(file_name: str | Column = "file_name") -> Column:
     """First day of the file month in a delivered file name; NULL if it has none."""
     name = _col(file_name)
-    year = F.regexp_extract(name, FILE_MONTH_PATTERN, 1)
-    month = F.regexp_extract(name, FILE_MONTH_PATTERN, 2)
-    ok = (year != "") & (month.cast("int").between(1, 12))
-    return F.when(ok, F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+    year = F.regexp_extract(name, FILE_MONTH_PATTERN, 1).try_cast("int")
+    month = F.regexp_extract(name, FILE_MONTH_PATTERN, 2).try_cast("int")
+    ok = year.isNotNull() & month.between(1, 12)
+    return F.when(ok, F.make_date(year, month, F.lit(1)))
 
 
 def month_start(d: str | Column) -> Column:

@@ -244,7 +244,10 @@ def _load_batch(wh: Warehouse, trips, deliveries, batch, by_month, vendors, paym
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition_date", "source_file").parquet(wh.path(FACT)))
     _drop_stale_files(wh, batch, fact)
-    # Mart: one aggregate over the batch's fact months.
+    # Mart: clear the batch's file months (with every pickup month below them),
+    # then one aggregate over the batch's fact months fills them in one job.
+    for m in batch:
+        wh.delete_month(MART, m)
     mart = mart_from_fact(wh.read(FACT).where(in_batch), vendors, payments)
     stored = with_mart_load_time(mart, at).withColumn("pickup_month", F.trunc("pickup_date", "MM"))
     from fareloom.schemas import MART_KEYS
