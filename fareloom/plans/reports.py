@@ -194,18 +194,31 @@ def fare_percentiles_approx(spark: SparkSession, tables_dir: str, accuracy: int
                     F.col("__q")[2].alias("p99"))
 
 
-def distinct_routes_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct routes and pickup zones per pickup date, with exact trips.
-
-    HyperLogLog++ sketches merge across tasks, so the shuffle carries one
-    fixed-size sketch per date and task.  ``rsd`` is the relative standard
-    deviation; 0.01 keeps estimates well inside 5% of the exact counts.
+def distinct_routes_approx(spark: SparkSession, tables_dir: str, method: str = "exact",
+                           rsd: float = 0.01) -> DataFrame:
+    """Distinct routes and pickup zones per pickup date, with exact trips.
+
+    ``method="exact"`` (the default) de-duplicates (date, pickup, dropoff)
+    in a partial aggregate -- each task ships one row per route it saw,
+    bounded by zones x zones per day -- and counts the routes and zones of
+    each date from those rows.  It always lies inside the 5% bound, which a
+    sketch cannot promise for days with only a few zones.
+    ``method="sketch"`` uses mergeable HyperLogLog++ sketches (``rsd`` is the
+    relative standard deviation) for domains too large to de-duplicate.
     """
     v = valid_current(spark, tables_dir)
-    return v.groupBy(pickup_date().alias("pickup_date")).agg(
-        F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).alias("routes"),
-        F.approx_count_distinct("PULocationID", rsd).alias("zones"),
-        F.count(F.lit(1)).alias("trips"),
+    if method == "sketch":
+        return v.groupBy(pickup_date().alias("pickup_date")).agg(
+            F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).alias("routes"),
+            F.approx_count_distinct("PULocationID", rsd).alias("zones"),
+            F.count(F.lit(1)).alias("trips"),
+        )
+    routes = v.groupBy(pickup_date().alias("pickup_date"), "PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("n"))
+    return routes.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("routes"),
+        F.count_distinct("PULocationID").alias("zones"),
+        F.sum("n").cast("bigint").alias("trips"),
     )
 
 
