@@ -26,6 +26,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     return df
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a derived, small DataFrame once and cut its lineage (reliable checkpoint).
+
+    Used before size-checking a side that is itself an aggregate over a large
+    input, so the count and the join read the stored result instead of
+    recomputing the aggregate twice.
+    """
+    from fareloom.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def enrich(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
            labels: list[str], max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Left-join ``lookup``'s ``labels`` onto ``df`` by ``left_key = right_key``.

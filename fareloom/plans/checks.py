@@ -16,7 +16,6 @@ from fareloom.operators.enrich import bounded_broadcast, enrich
 from fareloom.operators.transforms import invalid_trips
 from fareloom.plans.common import CURRENT_TRIPS_SQL, current_inputs, valid_current
 from fareloom.schemas import AMOUNT_COMPONENTS, TRIP_COLUMNS, TRIP_FIELDS
-from fareloom.sources.landing import current_deliveries
 from fareloom.sources.tables import read_tables
 
 
@@ -31,15 +30,19 @@ def month_counts(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     Trips are first reduced to one row per delivery (partial aggregate), so
     the join to the listing and the month grouping touch one row per file.
-    A month whose files hold no rows shows 0 and 0.
+    The (small) resolved listing is the broadcast side of a right outer
+    join, so every delivery in force appears: a month whose files hold no
+    rows shows 0 and 0.
     """
+    from fareloom.sources.landing import latest_delivery_ids
+
     per_delivery = trips.groupBy("delivery_id").agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(is_valid_trip()).alias("valid_rows"),
     )
-    listing = current_deliveries(deliveries).select(
-        "delivery_id", "file_name", file_month("file_name").alias("partition_date"))
-    joined = listing.join(bounded_broadcast(per_delivery), "delivery_id", "left")
+    listing = latest_delivery_ids(deliveries).select(
+        "delivery_id", file_month("file_name").alias("partition_date"))
+    joined = per_delivery.join(bounded_broadcast(listing), "delivery_id", "right")
     return joined.groupBy("partition_date").agg(
         F.coalesce(F.sum("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce(F.sum("valid_rows"), F.lit(0)).cast("bigint").alias("valid_rows"),

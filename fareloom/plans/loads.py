@@ -80,8 +80,9 @@ def export_month_files(rows: DataFrame, out_dir: str, month_col: str = "partitio
 
     One job writes every month: rows are hash-partitioned by month, so each
     month's rows meet in one writer task and its folder holds one part file.
-    Each part is then swapped in beside any old file, which is kept until the
-    new one is in place.  A month that produced no part file fails the job.
+    Each part then replaces any old file in one overwriting rename, so the old
+    file is kept until the new one is in place.  Every month folder must hold
+    exactly one part file, or the job fails before publishing it.
     """
     from fareloom.sources import fs
 
@@ -100,18 +101,7 @@ def export_month_files(rows: DataFrame, out_dir: str, month_col: str = "partitio
             if len(parts) != 1:
                 raise RuntimeError(f"expected one part file for {m}, found {len(parts)}")
             final = f"{out_dir.rstrip('/')}/{pipeline.month_file_name(m)}"
-            backup = f"{out_dir.rstrip('/')}/_previous-{tag}-{m:%Y-%m}"
-            had_old = fs.exists(spark, final)
-            if had_old:
-                fs.rename(spark, final, backup)
-            try:
-                fs.rename(spark, f"{tmp}/{folder}/{parts[0]}", final)
-            except Exception:
-                if had_old:
-                    fs.rename(spark, backup, final)
-                raise
-            if had_old:
-                fs.delete(spark, backup)
+            fs.replace(spark, f"{tmp}/{folder}/{parts[0]}", final)
             published.append(final)
     finally:
         fs.delete(spark, tmp)

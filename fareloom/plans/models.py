@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.months import pickup_date, pickup_month
 from fareloom.functions.predicates import duration_minutes, is_finite
-from fareloom.operators.enrich import bounded_broadcast
+from fareloom.operators.enrich import bounded_broadcast, materialize
 from fareloom.operators.graph import pagerank
 from fareloom.plans.common import valid_current
 
@@ -153,8 +153,8 @@ def fare_anomaly_scores(spark: SparkSession, tables_dir: str, min_group: int = 3
     q = F.percentile_approx("total_amount", [0.25, 0.5, 0.75], 1000)
     zone = t.groupBy("pu_location_id", "db", "mb").agg(q.alias("zq"), F.count(F.lit(1)).alias("zn"))
     wide = t.groupBy("db", "mb").agg(q.alias("gq"))
-    zone_b = bounded_broadcast(zone, 2_000_000)
-    wide_b = bounded_broadcast(wide, 1_000)
+    zone_b = bounded_broadcast(materialize(zone), 2_000_000)
+    wide_b = bounded_broadcast(materialize(wide), 10_000)
     j = t.join(zone_b, ["pu_location_id", "db", "mb"], "left").join(wide_b, ["db", "mb"], "left")
     use_zone = F.col("zn") >= min_group
     qs = F.when(use_zone, F.col("zq")).otherwise(F.col("gq"))

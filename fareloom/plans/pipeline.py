@@ -28,7 +28,7 @@ from fareloom.operators.mart import build_mart, with_mart_load_time
 from fareloom.operators.transforms import cast_timestamps, conform, conform_typed, load_time
 from fareloom.plans.checks import GateError, month_counts, require_rows, with_some_valid_verdict
 from fareloom.plans.warehouse import (FACT, LOAD_LOG, MART, PAYMENTS, STAGING, VENDORS,
-                                      Warehouse)
+                                      Warehouse, rebalanced)
 from fareloom.schemas import TRIP_FIELDS
 from fareloom.sources.landing import current_trips
 from fareloom.sources.parquet import export_file, read_month
@@ -62,7 +62,15 @@ def recompress_month(trips: DataFrame, deliveries: DataFrame, month, target: str
     stats: dict = {}
 
     def gate():
-        got = obs.get
+        try:
+            got = obs.get
+        except Exception:
+            got = {}
+        if "total_rows" not in got:
+            # The observation is missing when no task ran it (an empty input);
+            # count directly instead.
+            got = raw.agg(F.count(F.lit(1)).alias("total_rows"),
+                          F.count_if(is_valid_trip()).alias("valid_rows")).first().asDict()
         stats.update(total_rows=int(got.get("total_rows", 0) or 0),
                      valid_rows=int(got.get("valid_rows", 0) or 0))
         log.info("validation %s: total=%d valid=%d", normalise_month(month),
@@ -111,15 +119,14 @@ def promote_month(wh: Warehouse, month, dag_id: str = "load_stg_to_dds", run_id:
     """Copy the staging month into the fact unchanged, with one load time, and audit it.
 
     The fact month is defined if missing, then overwritten whole, so a rerun
-    gives the same rows.  The row count comes from an observation on the
-    write -- no second pass -- and is logged for this month only.
+    gives the same rows.  The logged count is this month's stored rows,
+    which Parquet answers from the file footers without reading the data.
     """
     m = normalise_month(month)
     wh.ensure_partition(FACT, m)
-    obs = Observation(f"promote-{uuid.uuid4().hex[:8]}")
     rows = wh.read_month(STAGING, m).withColumn("load_date", F.lit(load_time(at)).cast("timestamp"))
-    wh.replace_month(FACT, rows.observe(obs, F.count(F.lit(1)).alias("n")), m)
-    n = int(obs.get.get("n", 0) or 0)
+    wh.replace_month(FACT, rows, m)
+    n = wh.read_month(FACT, m).count()
     wh.append(LOAD_LOG, audit_rows(wh.spark, dag_id, run_id or uuid.uuid4().hex,
                                    [(month_file_name(m), n)], at))
     return n
@@ -233,14 +240,15 @@ def _load_batch(wh: Warehouse, trips, deliveries, batch, by_month, vendors, paym
         for table in (STAGING, FACT, MART):
             wh.replace_month(table, spark.createDataFrame([], SCHEMAS[table]), m)
     # Staging: one job, only the batch's months replaced.
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(staged, ["partition_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition_date").parquet(wh.path(STAGING)))
     # Fact: the batch's staging months with one load time; whole months replaced.
     fact = wh.read(STAGING).where(in_batch).withColumn(
         "load_date", F.lit(load_time(at)).cast("timestamp"))
     for m in batch:
         wh.ensure_partition(FACT, m)
-    (fact.select(*wh.read(FACT).columns).write.mode("overwrite")
+    (rebalanced(fact.select(*wh.read(FACT).columns), ["partition_date", "source_file"])
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition_date", "source_file").parquet(wh.path(FACT)))
     _drop_stale_files(wh, batch, fact)

@@ -41,6 +41,17 @@ PARTITIONS = {STAGING: ["partition_date"], FACT: ["partition_date", "source_file
               MART: ["partition_date", "pickup_month"]}
 
 
+def rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Ask AQE to size write partitions by the partition columns.
+
+    The ``REBALANCE`` hint groups rows of one table partition into few
+    tasks (few files per folder) while splitting a skewed partition -- a
+    file holding a third of the month -- across several tasks, instead of
+    every task writing a small file into every folder it touches.
+    """
+    return df.hint("rebalance", *columns) if columns else df.hint("rebalance")
+
+
 class PartitionMissing(KeyError):
     """A month's partition is not defined in the table."""
 
@@ -113,17 +124,18 @@ class Warehouse:
         """
         sub = [c for c in PARTITIONS[table] if c != "partition_date"]
         data = rows.select(*[c for c in SCHEMAS[table].fieldNames() if c != "partition_date"])
-        writer = data.write.mode("overwrite")
         if table == MART:
             data = data.repartition("pickup_month").sortWithinPartitions("pickup_month", *MART_KEYS)
-            writer = data.write.mode("overwrite")
+        else:
+            data = rebalanced(data, sub)
+        writer = data.write.mode("overwrite")
         if sub:
             writer = writer.partitionBy(*sub)
         writer.parquet(self.month_path(table, month))
 
     def replace_files(self, table: str, rows: DataFrame) -> None:
         """Overwrite only the (month, source file) partitions that ``rows`` holds."""
-        data = rows.select(*SCHEMAS[table].fieldNames())
+        data = rebalanced(rows.select(*SCHEMAS[table].fieldNames()), PARTITIONS[table])
         (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITIONS[table]).parquet(self.path(table)))
 

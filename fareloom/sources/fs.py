@@ -57,3 +57,22 @@ def delete(spark: SparkSession, path: str, recursive: bool = True) -> None:
 def mkdirs(spark: SparkSession, path: str) -> None:
     f = _FS(spark, path)
     f.fs.mkdirs(f.p(path))
+
+
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` onto ``dst``, replacing an existing file in one rename.
+
+    Uses ``FileContext.rename`` with ``OVERWRITE``: on HDFS and local disks the
+    old file stays readable until the new one takes its place, and nothing
+    is deleted separately.
+    """
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    conf = sc._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    target = path(dst)
+    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
+    rename_opt = jvm.org.apache.hadoop.fs.Options.Rename
+    opts = sc._gateway.new_array(rename_opt, 1)
+    opts[0] = rename_opt.OVERWRITE
+    ctx.rename(path(src), target, opts)

@@ -37,9 +37,20 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
     ).select(*LISTING_COLUMNS, "deliveries")
 
 
+def latest_delivery_ids(deliveries: DataFrame) -> DataFrame:
+    """``delivery_id`` and ``file_name`` of each file name's delivery in force.
+
+    Reads only the three columns the choice needs, so the listing scan is
+    pruned to them.
+    """
+    latest = F.max(F.struct("delivered_at", "delivery_id")).alias("latest")
+    return deliveries.groupBy("file_name").agg(latest).select(
+        F.col("latest.delivery_id").alias("delivery_id"), "file_name")
+
+
 def delivery_lineage(deliveries: DataFrame, current_only: bool = True) -> DataFrame:
     """``delivery_id`` with its ``source_file`` name and file month ``partition_date``."""
-    base = current_deliveries(deliveries) if current_only else deliveries
+    base = latest_delivery_ids(deliveries) if current_only else deliveries
     return base.select(
         "delivery_id",
         F.col("file_name").alias("source_file"),

@@ -68,9 +68,10 @@ def export_file(df: DataFrame, path: str, codec: str = "snappy", before_publish=
     """Publish ``df`` as exactly one Parquet file at ``path``, swapping it in safely.
 
     The rows are written through a fresh temporary folder beside the target;
-    the job fails if no part file appears.  An existing file is renamed aside
-    and removed only after the new file is in place (and restored if the
-    rename fails), and the temporary folder is always removed.
+    the job fails if no part file appears.  The new file then replaces any
+    existing one in a single overwriting rename, so the old file stays in
+    place until the new one is complete, and the temporary folder (made by
+    this call) is always removed.
     ``repartition(1)`` keeps the upstream scan parallel and funnels only the
     final rows into the one writer task.  ``before_publish``, if given, runs
     after the write and before the swap; raising there leaves the old file.
@@ -80,7 +81,6 @@ def export_file(df: DataFrame, path: str, codec: str = "snappy", before_publish=
     tag = uuid.uuid4().hex[:12]
     parent, name = path.rstrip("/").rsplit("/", 1)
     tmp = f"{parent}/_incoming-{name}-{tag}"
-    backup = f"{parent}/_previous-{name}-{tag}"
     try:
         df.repartition(1).write.mode("overwrite").option("compression", codec).parquet(tmp)
         parts = [n for n in fs.list_names(spark, tmp) if n.startswith("part-") and n.endswith(".parquet")]
@@ -88,17 +88,7 @@ def export_file(df: DataFrame, path: str, codec: str = "snappy", before_publish=
             raise RuntimeError(f"expected one part file in {tmp}, found {len(parts)}")
         if before_publish is not None:
             before_publish()
-        had_old = fs.exists(spark, path)
-        if had_old:
-            fs.rename(spark, path, backup)
-        try:
-            fs.rename(spark, f"{tmp}/{parts[0]}", path)
-        except Exception:
-            if had_old:
-                fs.rename(spark, backup, path)
-            raise
-        if had_old:
-            fs.delete(spark, backup)
+        fs.replace(spark, f"{tmp}/{parts[0]}", path)
     finally:
         fs.delete(spark, tmp)
     return path
