@@ -364,3 +364,67 @@ def unknown_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return missing("vendor", "VendorID", vendors, "vendor_id", "vendor_name").unionByName(
         missing("payment", "payment_type", payments, "payment_type", "payment_type_desc"))
+
+
+MONTHLY_LOAD_SUMMARY_SQL = CURRENT_TRIPS_SQL + """,
+listing AS (
+  SELECT """ + r"""CAST(strptime(regexp_extract(file_name, 'tripdata_(\d{4}-\d{2})', 1) || '-01', '%Y-%m-%d') AS DATE)""" + """
+           AS partition_date, COUNT(DISTINCT file_name) AS files, COUNT(*) AS deliveries
+  FROM file_deliveries GROUP BY 1
+),
+rows AS (
+  SELECT c.partition_date, COUNT(t.delivery_id) AS total_rows,
+         COUNT(*) FILTER (WHERE t.tpep_pickup_datetime IS NOT NULL
+                          AND t.tpep_dropoff_datetime IS NOT NULL
+                          AND t.tpep_dropoff_datetime >= t.tpep_pickup_datetime) AS valid_rows,
+         COUNT(*) FILTER (WHERE t.tpep_pickup_datetime IS NOT NULL
+                          AND t.tpep_dropoff_datetime IS NOT NULL
+                          AND t.tpep_dropoff_datetime >= t.tpep_pickup_datetime
+                          AND CAST(date_trunc('month', t.tpep_pickup_datetime) AS DATE)
+                              <> c.partition_date) AS stray_rows,
+         SUM(CASE WHEN t.tpep_pickup_datetime IS NOT NULL AND t.tpep_dropoff_datetime IS NOT NULL
+                   AND t.tpep_dropoff_datetime >= t.tpep_pickup_datetime
+                   AND isfinite(t.total_amount) THEN t.total_amount END) AS valid_revenue
+  FROM current_delivery c LEFT JOIN taxi_trips t ON t.delivery_id = c.delivery_id
+  GROUP BY 1
+)
+SELECT l.partition_date, l.files, l.deliveries, CAST(r.total_rows AS BIGINT) AS total_rows,
+       CAST(r.valid_rows AS BIGINT) AS valid_rows,
+       CAST(r.total_rows - r.valid_rows AS BIGINT) AS quarantined_rows,
+       CAST(r.stray_rows AS BIGINT) AS stray_rows,
+       COALESCE(r.valid_revenue, 0.0) AS valid_revenue
+FROM listing l JOIN rows r ON r.partition_date = l.partition_date
+"""
+
+
+def monthly_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One operator's line per file month: files, deliveries, rows, quarantine, strays, revenue.
+
+    The trips meet the resolved listing in a size-checked broadcast join and
+    are reduced to one row per month by a single partial/final aggregate;
+    the listing counts come from the listing alone.
+    """
+    t = read_tables(spark, tables_dir)
+    from fareloom.sources.landing import latest_delivery_ids
+
+    listing = t.deliveries.groupBy(file_month("file_name").alias("partition_date")).agg(
+        F.count_distinct("file_name").alias("files"), F.count(F.lit(1)).alias("deliveries"))
+    current = latest_delivery_ids(t.deliveries).select(
+        "delivery_id", file_month("file_name").alias("partition_date"))
+    valid = is_valid_trip()
+    cur = t.trips.join(bounded_broadcast(current), "delivery_id")
+    per_month = cur.groupBy("partition_date").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(valid).alias("valid_rows"),
+        F.count_if(valid & (pickup_month() != F.col("partition_date"))).alias("stray_rows"),
+        F.sum(F.when(valid, finite_or_null("total_amount"))).alias("valid_revenue"))
+    out = listing.join(current.select("partition_date").distinct(), "partition_date") \
+        .join(per_month, "partition_date", "left")
+    return out.select(
+        "partition_date", "files", "deliveries",
+        F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows"),
+        (F.coalesce("total_rows", F.lit(0)) - F.coalesce("valid_rows", F.lit(0)))
+        .cast("bigint").alias("quarantined_rows"),
+        F.coalesce("stray_rows", F.lit(0)).cast("bigint").alias("stray_rows"),
+        F.coalesce("valid_revenue", F.lit(0.0)).alias("valid_revenue"))

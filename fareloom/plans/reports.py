@@ -442,3 +442,41 @@ def top_pickup_zones_by_revenue(spark: SparkSession, tables_dir: str, top: int =
     w = Window.partitionBy("pickup_month").orderBy(
         F.col("revenue").desc_nulls_last(), F.col("pu_location_id").asc_nulls_last())
     return z.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+
+
+PAYMENT_MIX_BY_VENDOR_SQL = CURRENT_TRIPS_SQL + """
+SELECT pickup_month, vendor_name, payment_type_desc, trips,
+       SUM(trips) OVER (PARTITION BY pickup_month, vendor_name) AS vendor_trips,
+       trips / SUM(trips) OVER (PARTITION BY pickup_month, vendor_name) AS share
+FROM (
+  SELECT CAST(date_trunc('month', t.tpep_pickup_datetime) AS DATE) AS pickup_month,
+         COALESCE(v.vendor_name, 'Unknown') AS vendor_name,
+         COALESCE(p.payment_type_desc, 'Unknown') AS payment_type_desc, COUNT(*) AS trips
+  FROM valid_trips t
+  LEFT JOIN vendor_names v ON t.VendorID = v.vendor_id
+  LEFT JOIN payment_codes p ON t.payment_type = p.payment_type
+  GROUP BY 1, 2, 3
+) AS g
+"""
+
+
+def payment_mix_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment label's share of a vendor's valid trips per pickup month.
+
+    Labels are looked up as in the mart and shown as 'Unknown' when missing,
+    before grouping.  The share window runs over the aggregated rows of one
+    month and vendor.
+    """
+    from fareloom.functions.predicates import is_valid_trip
+    from fareloom.operators.enrich import enrich_trips
+
+    cur, vendors, payments = current_inputs(spark, tables_dir)
+    e = enrich_trips(cur.where(is_valid_trip()), vendors, payments)
+    g = e.groupBy(
+        pickup_month().alias("pickup_month"),
+        F.coalesce("vendor_name", F.lit(UNKNOWN)).alias("vendor_name"),
+        F.coalesce("payment_type_desc", F.lit(UNKNOWN)).alias("payment_type_desc"),
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    total = F.sum("trips").over(Window.partitionBy("pickup_month", "vendor_name"))
+    return g.select("pickup_month", "vendor_name", "payment_type_desc", "trips",
+                    total.cast("bigint").alias("vendor_trips"), (F.col("trips") / total).alias("share"))
