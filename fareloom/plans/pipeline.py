@@ -252,18 +252,36 @@ def _load_batch(wh: Warehouse, trips, deliveries, batch, by_month, vendors, paym
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition_date", "source_file").parquet(wh.path(FACT)))
     _drop_stale_files(wh, batch, fact)
-    # Mart: clear the batch's file months (with every pickup month below them),
-    # then one aggregate over the batch's fact months fills them in one job.
-    for m in batch:
-        wh.delete_month(MART, m)
-    mart = mart_from_fact(wh.read(FACT).where(in_batch), vendors, payments)
-    stored = with_mart_load_time(mart, at).withColumn("pickup_month", F.trunc("pickup_date", "MM"))
+    # Mart: one aggregate over the batch's fact months, stored (it is small) so
+    # its (file month, pickup month) partitions are known before writing.
+    from fareloom.operators.enrich import materialize
     from fareloom.schemas import MART_KEYS
 
+    mart = mart_from_fact(wh.read(FACT).where(in_batch), vendors, payments)
+    stored = materialize(with_mart_load_time(mart, at)
+                         .withColumn("pickup_month", F.trunc("pickup_date", "MM")))
     ordered = stored.repartition("partition_date", "pickup_month").sortWithinPartitions(
         "partition_date", "pickup_month", *MART_KEYS)
     (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition_date", "pickup_month").parquet(wh.path(MART)))
+    _drop_stale_pickup_months(wh, batch, stored)
+
+
+def _drop_stale_pickup_months(wh: Warehouse, batch, stored: DataFrame) -> None:
+    """Empty the pickup-month folders of the batch's months that the new mart no longer has."""
+    import datetime as _dt
+
+    from fareloom.sources import fs
+
+    present = {(r["partition_date"], r["pickup_month"])
+               for r in stored.select("partition_date", "pickup_month").distinct().collect()}
+    empty = stored.limit(0).drop("partition_date", "pickup_month")
+    for m in batch:
+        for name in fs.list_names(wh.spark, wh.month_path(MART, m)):
+            if name.startswith("pickup_month="):
+                pm = _dt.date.fromisoformat(name.split("=", 1)[1])
+                if (m, pm) not in present:
+                    empty.write.mode("overwrite").parquet(f"{wh.month_path(MART, m)}/{name}")
 
 
 def _drop_stale_files(wh: Warehouse, batch, fact: DataFrame) -> None:
