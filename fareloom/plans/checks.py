@@ -192,11 +192,17 @@ def invalid_trip_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
 
 
 def _profile_value(name: str, dtype) -> F.Column:
+    """A column's value as a double that is equal exactly when the values are equal.
+
+    Integers and money are exact as doubles; wall-clock times become their
+    microseconds since the epoch (below 2^53, so exact too).  Grouping on
+    doubles treats -0.0 as 0.0 and every NaN as one value.
+    """
     c = F.col(name)
-    if dtype.typeName() == "double":
-        # -0.0 and 0.0 are one value; NaN is one value.
-        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-    return c.cast("string")
+    if dtype.typeName() == "timestamp_ntz":
+        epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+        return F.timestamp_diff("MICROSECOND", epoch, c).cast("double")
+    return c.cast("double")
 
 
 COLUMN_NULL_PROFILE_SQL = CURRENT_TRIPS_SQL + "SELECT * FROM (" + " UNION ALL ".join(
@@ -212,29 +218,40 @@ COLUMN_NULL_PROFILE_SQL = CURRENT_TRIPS_SQL + "SELECT * FROM (" + " UNION ALL ".
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, NULLs, NaNs and distinct non-null values per file month and trip column.
 
-    The 20 columns are unpivoted into (column, value) pairs and deduplicated
-    by a partial aggregate, so each task ships one row per distinct value it
-    saw; a second aggregate counts them per month and column.  This replaces
-    20 separate COUNT DISTINCTs, which Spark would expand 21-fold per row.
+    The numeric and time columns are unpivoted into (column, value) pairs
+    with a typed double value and de-duplicated by one partial aggregate, so
+    each task ships one row per distinct value it saw; a second aggregate
+    counts them per month and column.  Text columns take the same path with
+    their own string values.  This replaces 20 separate COUNT DISTINCTs,
+    which Spark would expand 21-fold per row.
     """
     cur, _, _ = current_inputs(spark, tables_dir)
     types = dict((f.name, f.dataType) for f in cur.schema.fields)
-    cells = F.array(*[
-        F.struct(
-            F.lit(name).alias("column_name"),
-            _profile_value(name, types[name]).alias("value"),
-            (F.isnan(name) if types[name].typeName() == "double" else F.lit(False)).alias("nan"),
-        ) for name in TRIP_FIELDS
-    ])
-    long = cur.select("partition_date", F.inline(cells))
-    distinct = long.groupBy("partition_date", "column_name", "value", "nan").agg(
-        F.count(F.lit(1)).alias("n"))
-    return distinct.groupBy("partition_date", "column_name").agg(
-        F.sum("n").cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
-        F.coalesce(F.sum(F.when(F.col("nan"), F.col("n"))), F.lit(0)).cast("bigint").alias("nans"),
-        F.count("value").alias("distinct_values"),
-    )
+
+    def profile(names, value_of):
+        cells = F.array(*[
+            F.struct(
+                F.lit(name).alias("column_name"),
+                value_of(name).alias("value"),
+                (F.isnan(name) if types[name].typeName() == "double" else F.lit(False)).alias("nan"),
+            ) for name in names
+        ])
+        distinct = cur.select("partition_date", F.inline(cells)).groupBy(
+            "partition_date", "column_name", "value", "nan").agg(F.count(F.lit(1)).alias("n"))
+        return distinct.groupBy("partition_date", "column_name").agg(
+            F.sum("n").cast("bigint").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
+            .alias("nulls"),
+            F.coalesce(F.sum(F.when(F.col("nan"), F.col("n"))), F.lit(0)).cast("bigint").alias("nans"),
+            F.count("value").alias("distinct_values"),
+        )
+
+    text = [n for n in TRIP_FIELDS if types[n].typeName() == "string"]
+    other = [n for n in TRIP_FIELDS if n not in text]
+    out = profile(other, lambda n: _profile_value(n, types[n]))
+    if text:
+        out = out.unionByName(profile(text, lambda n: F.col(n)))
+    return out
 
 
 STRAY_TRIP_REPORT_SQL = CURRENT_TRIPS_SQL + """
