@@ -26,7 +26,7 @@ from fareloom.functions.months import file_month, months_between_inclusive, norm
 from fareloom.functions.predicates import is_valid_trip
 from fareloom.operators.mart import build_mart, with_mart_load_time
 from fareloom.operators.transforms import cast_timestamps, conform, conform_typed, load_time
-from fareloom.plans.checks import GateError, month_counts, require_rows, with_some_valid_verdict
+from fareloom.plans.checks import GateError, file_counts, require_rows
 from fareloom.plans.warehouse import (FACT, LOAD_LOG, MART, PAYMENTS, STAGING, VENDORS,
                                       Warehouse, rebalanced)
 from fareloom.schemas import TRIP_FIELDS
@@ -99,7 +99,7 @@ def stage_month(wh: Warehouse, current: DataFrame, month, gate: bool = True) ->
         "load_date": F.lit(None).cast("timestamp"),
         "partition_date": F.lit(m),
     })
-    wh.replace_month(STAGING, staged, m)
+    wh.replace_month(STAGING, staged, m, rebalance=True)
     if gate:
         require_rows(wh.read(STAGING), m)
 
@@ -203,8 +203,20 @@ def backfill(wh: Warehouse, trips: DataFrame, deliveries: DataFrame, first, last
     if not todo:
         return []
     in_range = F.col("partition_date").isin([F.lit(m) for m in todo])
-    stats = with_some_valid_verdict(month_counts(trips, deliveries).where(in_range)).collect()
-    by_month = {r["partition_date"]: r for r in stats}
+    # One pass over the trips: rows per file in force (one small row per file).
+    files = file_counts(trips, deliveries).where(in_range).collect()
+    by_month: dict = {}
+    for r in files:
+        agg = by_month.setdefault(r["partition_date"], {"partition_date": r["partition_date"],
+                                                        "total_rows": 0, "valid_rows": 0,
+                                                        "files": set()})
+        agg["total_rows"] += r["total_rows"]
+        agg["valid_rows"] += r["valid_rows"]
+        if r["valid_rows"] > 0:
+            agg["files"].add(r["file_name"])
+    for agg in by_month.values():
+        agg["passed"] = not (agg["total_rows"] > 0 and agg["valid_rows"] == 0)
+    stats = [{k: v for k, v in agg.items() if k != "files"} for agg in by_month.values()]
     failed = sorted(m for m, r in by_month.items() if not r["passed"])
     for m in failed:
         log.error("backfill: month %s has rows but none valid; not loaded", m)
@@ -239,19 +251,22 @@ def _load_batch(wh: Warehouse, trips, deliveries, batch, by_month, vendors, paym
     for m in [m for m in batch if int(by_month[m]["valid_rows"]) == 0]:
         for table in (STAGING, FACT, MART):
             wh.replace_month(table, spark.createDataFrame([], SCHEMAS[table]), m)
-    # Staging: one job, only the batch's months replaced.
-    (rebalanced(staged, ["partition_date"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("partition_date").parquet(wh.path(STAGING)))
+    # Staging: one job, only the batch's (month, file) partitions replaced;
+    # files of these months that no longer have valid rows are emptied after.
+    present = {(m, f) for m in batch for f in by_month[m]["files"]}
+    (rebalanced(staged, ["partition_date", "source_file"]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("partition_date", "source_file").parquet(wh.path(STAGING)))
     # Fact: the batch's staging months with one load time; whole months replaced.
     fact = wh.read(STAGING).where(in_batch).withColumn(
         "load_date", F.lit(load_time(at)).cast("timestamp"))
     for m in batch:
         wh.ensure_partition(FACT, m)
-    (rebalanced(fact.select(*wh.read(FACT).columns), ["partition_date", "source_file"])
-     .write.mode("overwrite")
+    (fact.select(*wh.read(FACT).columns).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition_date", "source_file").parquet(wh.path(FACT)))
-    _drop_stale_files(wh, batch, fact)
+    _drop_stale_files(wh, STAGING, batch, present)
+    _drop_stale_files(wh, FACT, batch, present)
     # Mart: one aggregate over the batch's fact months, stored (it is small) so
     # its (file month, pickup month) partitions are known before writing.
     from fareloom.operators.enrich import materialize
@@ -284,20 +299,18 @@ def _drop_stale_pickup_months(wh: Warehouse, batch, stored: DataFrame) -> None:
                     empty.write.mode("overwrite").parquet(f"{wh.month_path(MART, m)}/{name}")
 
 
-def _drop_stale_files(wh: Warehouse, batch, fact: DataFrame) -> None:
-    """Clear fact file partitions of the batch's months that the new load no longer has."""
-    present = {(r["partition_date"], r["source_file"])
-               for r in fact.select("partition_date", "source_file").distinct().collect()}
+def _drop_stale_files(wh: Warehouse, table: str, batch, present: set) -> None:
+    """Empty the file partitions of the batch's months that the new load no longer has."""
     from urllib.parse import unquote
 
     from fareloom.sources import fs
 
     for m in batch:
-        for name in fs.list_names(wh.spark, wh.month_path(FACT, m)):
+        for name in fs.list_names(wh.spark, wh.month_path(table, m)):
             if name.startswith("source_file="):
                 f = unquote(name.split("=", 1)[1])
                 if (m, f) not in present:
-                    wh.clear_file(FACT, m, f)
+                    wh.clear_file(table, m, f)
 
 
 def apply_deliveries(wh: Warehouse, trips: DataFrame, listing: DataFrame,

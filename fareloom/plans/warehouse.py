@@ -2,8 +2,8 @@
 
 Layout under one root (any Hadoop URI)::
 
-    staging/partition_date=YYYY-MM-01/              valid rows of a file month, load_date NULL
-    fact/partition_date=YYYY-MM-01/source_file=F/   promoted rows, one load time per write
+    staging/partition_date=YYYY-MM-01/source_file=F/  valid rows of a file month, load_date NULL
+    fact/partition_date=YYYY-MM-01/source_file=F/     promoted rows, one load time per write
     mart/partition_date=YYYY-MM-01/pickup_month=YYYY-MM-01/   daily revenue rows, sorted
     load_log/                                       append-only audit rows
     dim_vendor/, dim_payment_type/                  lookup tables, replaced on reseed
@@ -13,8 +13,11 @@ A month is replaced with a *static* partition overwrite: the month's folder
 is rewritten whole, so an empty frame clears it and other months are never
 read or touched.  The mart sits under the file month, with the pickup month
 below it, so stray pickups from another month stay with the load that brought
-them and any load order gives the same mart.  The fact also keeps each source
-file in its own sub-folder, so a redelivered file replaces only its own rows.
+them and any load order gives the same mart.  Staging and fact keep each
+source file in its own sub-folder: a redelivered file replaces only its own
+rows, and promoting staging to the fact copies file-aligned data, so that
+write needs no shuffle.  Only writes fed by raw trip rows, whose tasks may
+mix many files, ask AQE to rebalance them.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ SCHEMAS: dict[str, T.StructType] = {
     STAGING: STAGING_SCHEMA, FACT: FACT_SCHEMA, MART: STORED_MART_SCHEMA,
     LOAD_LOG: AUDIT_SCHEMA, VENDORS: VENDOR_SCHEMA, PAYMENTS: PAYMENT_SCHEMA,
 }
-PARTITIONS = {STAGING: ["partition_date"], FACT: ["partition_date", "source_file"],
+PARTITIONS = {STAGING: ["partition_date", "source_file"], FACT: ["partition_date", "source_file"],
               MART: ["partition_date", "pickup_month"]}
 
 
@@ -116,17 +119,18 @@ class Warehouse:
         fs.mkdirs(self.spark, self.month_path(table, month))
         return True
 
-    def replace_month(self, table: str, rows: DataFrame, month) -> None:
+    def replace_month(self, table: str, rows: DataFrame, month, rebalance: bool = False) -> None:
         """Overwrite one month's partition with ``rows`` (their ``partition_date`` is dropped).
 
         A static overwrite of the month folder: an empty frame leaves the
-        month defined and empty; other months are untouched.
+        month defined and empty; other months are untouched.  ``rebalance``
+        lets AQE regroup rows whose tasks mix many source files.
         """
         sub = [c for c in PARTITIONS[table] if c != "partition_date"]
         data = rows.select(*[c for c in SCHEMAS[table].fieldNames() if c != "partition_date"])
         if table == MART:
             data = data.repartition("pickup_month").sortWithinPartitions("pickup_month", *MART_KEYS)
-        else:
+        elif rebalance:
             data = rebalanced(data, sub)
         writer = data.write.mode("overwrite")
         if sub:
