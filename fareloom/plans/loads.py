@@ -17,7 +17,7 @@ from fareloom.functions.months import file_month, months_between_inclusive, norm
 from fareloom.functions.predicates import finite_or_null, is_valid_trip, nan_to_zero
 from fareloom.operators.mart import MART_COLUMNS
 from fareloom.operators.transforms import load_time
-from fareloom.plans import pipeline
+from fareloom.plans import monthly
 from fareloom.plans.checks import month_counts, require_rows
 from fareloom.plans.common import CURRENT_TRIPS_SQL, current_inputs
 from fareloom.plans.marts import DAILY_REVENUE_SQL
@@ -40,7 +40,7 @@ def _warehouse(spark: SparkSession, warehouse: str | None, name: str) -> Warehou
 def _seeded(spark: SparkSession, tables_dir: str, warehouse: str | None, name: str):
     t = read_tables(spark, tables_dir)
     wh = _warehouse(spark, warehouse, name)
-    pipeline.seed_dimensions(wh, t.vendors, t.payments)
+    monthly.seed_dimensions(wh, t.vendors, t.payments)
     return wh, t
 
 
@@ -52,7 +52,7 @@ def recompress_month(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH,
     t = read_tables(spark, tables_dir)
     wh = _warehouse(spark, warehouse, "recompress")
     target = wh.clean_file(month)
-    pipeline.recompress_month(t.trips, t.deliveries, month, target)
+    monthly.recompress_month(t.trips, t.deliveries, month, target)
     return spark.read.parquet(target)
 
 
@@ -100,7 +100,7 @@ def export_month_files(rows: DataFrame, out_dir: str, month_col: str = "partitio
                      if n.startswith("part-") and n.endswith(".parquet")]
             if len(parts) != 1:
                 raise RuntimeError(f"expected one part file for {m}, found {len(parts)}")
-            final = f"{out_dir.rstrip('/')}/{pipeline.month_file_name(m)}"
+            final = f"{out_dir.rstrip('/')}/{monthly.month_file_name(m)}"
             fs.replace(spark, f"{tmp}/{folder}/{parts[0]}", final)
             published.append(final)
     finally:
@@ -142,7 +142,7 @@ def load_staging_month(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH
     deliveries = read_table(spark, tables_dir, "file_deliveries")
     trips = read_declared(spark, table_path(tables_dir, "taxi_trips"), with_delivery=True)
     wh = _warehouse(spark, warehouse, "staging")
-    pipeline.stage_month(wh, current_trips(trips, deliveries, month=month), month)
+    monthly.stage_month(wh, current_trips(trips, deliveries, month=month), month)
     return wh.read_month(STAGING, month)
 
 
@@ -205,7 +205,7 @@ def refresh_month(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH,
                   warehouse: str | None = None, run_id: str | None = None) -> DataFrame:
     """Take one month from raw files through clean file, staging, fact and audit to its mart rows."""
     wh, t = _seeded(spark, tables_dir, warehouse, "refresh")
-    pipeline.refresh_month(wh, t.trips, t.deliveries, month, run_id=run_id)
+    monthly.refresh_month(wh, t.trips, t.deliveries, month, run_id=run_id)
     return _mart_rows(wh, [month])
 
 
@@ -213,7 +213,7 @@ def backfill_months(spark: SparkSession, tables_dir: str, first=FIRST_MONTH, las
                     warehouse: str | None = None, run_id: str | None = None) -> DataFrame:
     """Load a range of file months in one job, with per-month gates; return their mart rows."""
     wh, t = _seeded(spark, tables_dir, warehouse, "backfill")
-    pipeline.backfill(wh, t.trips, t.deliveries, first, last, run_id=run_id)
+    monthly.backfill(wh, t.trips, t.deliveries, first, last, run_id=run_id)
     return _mart_rows(wh, months_between_inclusive(first, last))
 
 
@@ -221,7 +221,7 @@ def apply_redelivery(spark: SparkSession, tables_dir: str, warehouse: str | None
     """Merge every delivery into the fact by file, in landing order; return the fact."""
     t = read_tables(spark, tables_dir)
     wh = _warehouse(spark, warehouse, "redelivery")
-    pipeline.apply_deliveries(wh, t.trips, t.deliveries)
+    monthly.apply_deliveries(wh, t.trips, t.deliveries)
     return wh.read(FACT)
 
 
@@ -314,11 +314,11 @@ def reload_properties_check(spark: SparkSession, tables_dir: str, work_dir: str
     results = {}
     for name, seq in orders.items():
         wh = Warehouse(spark, f"{base}/{name}").create_layers()
-        pipeline.seed_dimensions(wh, t.vendors, t.payments)
+        monthly.seed_dimensions(wh, t.vendors, t.payments)
         for m in seq:
-            pipeline.stage_month(wh, current_trips(t.trips, t.deliveries, month=m), m)
-            pipeline.promote_month(wh, m, run_id=name, at=dt.datetime(2000, 1, 1))
-            pipeline.build_mart_month(wh, m, at=dt.datetime(2000, 1, 1))
+            monthly.stage_month(wh, current_trips(t.trips, t.deliveries, month=m), m)
+            monthly.promote_month(wh, m, run_id=name, at=dt.datetime(2000, 1, 1))
+            monthly.build_mart_month(wh, m, at=dt.datetime(2000, 1, 1))
         results[name] = (wh.read(FACT).drop("load_date"), wh.read(MART).drop("load_timestamp"))
 
     def same(a: DataFrame, b: DataFrame) -> bool:

@@ -55,7 +55,7 @@ def _tip_frame(v: DataFrame) -> DataFrame:
     )
 
 
-def tip_model_pipeline():
+def tip_model_stages():
     """Linear regression on fare, distance and duration plus one-hot hour, weekday and zones."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -81,7 +81,7 @@ def tip_amount_model(spark: SparkSession, tables_dir: str, split_month: str = "2
     frame = _tip_frame(v)
     split = F.lit(dt.date.fromisoformat(split_month))
     train = frame.where(F.col("pickup_month") < split).cache()
-    model = tip_model_pipeline().fit(train)
+    model = tip_model_stages().fit(train)
     scored = model.transform(frame.where(F.col("pickup_month") >= split))
     train.unpersist()
     return scored.select("delivery_id", "tpep_pickup_datetime", "tip_amount", "predicted_tip")

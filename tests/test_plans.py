@@ -6,7 +6,7 @@ import contextlib
 import io
 import os
 
-from fareloom.plans import checks, pipeline, scans
+from fareloom.plans import checks, monthly, scans
 from fareloom.plans.warehouse import FACT, Warehouse
 from fareloom.sources.landing import current_trips
 from tests.helpers import edge_case_tables
@@ -31,8 +31,8 @@ def test_month_read_prunes_warehouse_partitions(spark, tmp_dir):
     t, d, v, p = edge_case_tables(spark)
     wh = Warehouse(spark, os.path.join(tmp_dir, "wh")).create_layers()
     for m in ("2026-01", "2026-02"):
-        pipeline.stage_month(wh, current_trips(t, d, month=m), m, gate=False)
-        pipeline.promote_month(wh, m, run_id="x")
+        monthly.stage_month(wh, current_trips(t, d, month=m), m, gate=False)
+        monthly.promote_month(wh, m, run_id="x")
     text = plan(wh.read_month(FACT, "2026-02-14").select("total_amount"))
     assert "PartitionFilters: [isnotnull(partition_date" in text and "2026-02-01" in text
     assert "ReadSchema: struct<total_amount:double>" in text

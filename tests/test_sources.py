@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fareloom.operators.transforms import cast_timestamps, conform_typed, valid_trips
 from fareloom.plans.checks import GateError
-from fareloom.plans.pipeline import recompress_month
+from fareloom.plans.monthly import recompress_month
 from fareloom.schemas import DELIVERED_TRIP_SCHEMA, TRIP_FIELDS
 from fareloom.sources.parquet import export_file, footer_codecs, read_declared, recompress
 from tests.helpers import T, UTC, frames, listing_row, trip

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.plans import pipeline
+from fareloom.plans import monthly
 from fareloom.plans.warehouse import FACT, LOAD_LOG, MART, STAGING, PartitionMissing, Warehouse
 from fareloom.sources.landing import current_trips
 from tests.helpers import T, edge_case_tables, trip
@@ -18,11 +18,11 @@ AT = dt.datetime(2026, 5, 1, 12)
 
 def load(wh, tables, months):
     t, d, v, p = tables
-    pipeline.seed_dimensions(wh, v, p)
+    monthly.seed_dimensions(wh, v, p)
     for m in months:
-        pipeline.stage_month(wh, current_trips(t, d, month=m), m, gate=False)
-        pipeline.promote_month(wh, m, run_id=str(m), at=AT)
-        pipeline.build_mart_month(wh, m, at=AT)
+        monthly.stage_month(wh, current_trips(t, d, month=m), m, gate=False)
+        monthly.promote_month(wh, m, run_id=str(m), at=AT)
+        monthly.build_mart_month(wh, m, at=AT)
 
 
 def content(wh):
@@ -109,7 +109,7 @@ def test_backfill_equals_month_by_month_and_resumes(spark, tmp_dir):
     single = new_wh(spark, tmp_dir, "single")
     load(single, tables, ["2026-01", "2026-02"])
     bulk = new_wh(spark, tmp_dir, "bulk")
-    pipeline.seed_dimensions(bulk, v, p)
+    monthly.seed_dimensions(bulk, v, p)
 
     class Stop(Exception):
         pass
@@ -118,10 +118,10 @@ def test_backfill_equals_month_by_month_and_resumes(spark, tmp_dir):
         raise Stop(batch)
 
     with pytest.raises(Stop):
-        pipeline.backfill(bulk, t, d, "2025-12", "2026-02", run_id="r1", at=AT,
+        monthly.backfill(bulk, t, d, "2025-12", "2026-02", run_id="r1", at=AT,
                           batch_months=1, on_batch_done=stop)
-    pipeline.backfill(bulk, t, d, "2025-12", "2026-02", run_id="r1", at=AT, batch_months=1)
-    pipeline.backfill(bulk, t, d, "2025-12", "2026-02", run_id="r1", at=AT, batch_months=1)
+    monthly.backfill(bulk, t, d, "2025-12", "2026-02", run_id="r1", at=AT, batch_months=1)
+    monthly.backfill(bulk, t, d, "2025-12", "2026-02", run_id="r1", at=AT, batch_months=1)
     drop = ["load_timestamp"]
     assert sorted(tuple(r) for r in single.read(MART).drop(*drop).collect()) == \
         sorted(tuple(r) for r in bulk.read(MART).drop(*drop).collect())
@@ -131,11 +131,11 @@ def test_backfill_equals_month_by_month_and_resumes(spark, tmp_dir):
 def test_backfill_reload_drops_pickup_months_that_lost_their_rows(spark, tmp_dir):
     wh = new_wh(spark, tmp_dir)
     t, d, v, p = edge_case_tables(spark)
-    pipeline.seed_dimensions(wh, v, p)
-    pipeline.backfill(wh, t, d, "2026-01", "2026-02", run_id="first", at=AT)
+    monthly.seed_dimensions(wh, v, p)
+    monthly.backfill(wh, t, d, "2026-01", "2026-02", run_id="first", at=AT)
     assert wh.read(MART).where(F.col("pickup_month") == dt.date(2025, 12, 1)).count() == 1
     fewer = [trip(1, T(2026, 1, 5, 10), T(2026, 1, 5, 10, 20), 2, 1, 2.0, 20.0, 1)]
     t2, d2, _, _ = edge_case_tables(spark, jan_trips=fewer)
-    pipeline.backfill(wh, t2, d2, "2026-01", "2026-01", run_id="second", at=AT)
+    monthly.backfill(wh, t2, d2, "2026-01", "2026-01", run_id="second", at=AT)
     assert wh.read(MART).where(F.col("pickup_month") == dt.date(2025, 12, 1)).count() == 0
     assert wh.read_month(FACT, "2026-01").count() == 1
