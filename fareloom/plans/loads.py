@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.functions.months import file_month, months_between_inclusive, normalise_month
-from fareloom.functions.predicates import finite_or_null, is_valid_trip, nan_to_zero
+from fareloom.functions.predicates import is_valid_trip, nan_to_zero
 from fareloom.operators.mart import MART_COLUMNS
 from fareloom.operators.transforms import load_time
 from fareloom.plans import monthly
-from fareloom.plans.checks import month_counts, require_rows
+from fareloom.plans.checks import month_counts
 from fareloom.plans.common import CURRENT_TRIPS_SQL, current_inputs
 from fareloom.plans.marts import DAILY_REVENUE_SQL
 from fareloom.plans.scans import DEFAULT_MONTH
 from fareloom.plans.warehouse import FACT, LOAD_LOG, MART, PAYMENTS, STAGING, VENDORS, Warehouse
-from fareloom.schemas import DELIVERED_TRIP_SCHEMA, TRIP_FIELDS, WAREHOUSE_FIELDS
+from fareloom.schemas import TRIP_FIELDS
 from fareloom.session import fresh_work_dir
 from fareloom.sources.landing import current_trips
 from fareloom.sources.parquet import read_declared, recompress

@@ -25,11 +25,10 @@ from pyspark.sql import functions as F
 from fareloom.functions.months import file_month, months_between_inclusive, normalise_month
 from fareloom.functions.predicates import is_valid_trip
 from fareloom.operators.mart import build_mart, with_mart_load_time
-from fareloom.operators.transforms import cast_timestamps, conform, conform_typed, load_time
+from fareloom.operators.transforms import cast_timestamps, conform_typed, load_time
 from fareloom.plans.checks import GateError, file_counts, require_rows
 from fareloom.plans.warehouse import (FACT, LOAD_LOG, MART, PAYMENTS, STAGING, VENDORS,
                                       Warehouse, rebalanced)
-from fareloom.schemas import TRIP_FIELDS
 from fareloom.sources.landing import current_trips
 from fareloom.sources.parquet import export_file, read_month
 
