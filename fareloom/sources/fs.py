@@ -76,3 +76,9 @@ def replace(spark: SparkSession, src: str, dst: str) -> None:
     opts = sc._gateway.new_array(rename_opt, 1)
     opts[0] = rename_opt.OVERWRITE
     ctx.rename(path(src), target, opts)
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of ``path`` (scheme and authority filled in)."""
+    f = _FS(spark, path)
+    return str(f.fs.makeQualified(f.p(path)).toString())

@@ -40,19 +40,23 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType = TRIP_SC
     return spark.read.schema(schema).parquet(path)
 
 
-def read_landing_files(spark: SparkSession, listing: DataFrame) -> DataFrame:
+def read_landing_files(listing: DataFrame) -> DataFrame:
     """Read the objects a (resolved) landing listing names, tagging rows with ``delivery_id``.
 
     Each row's source object comes from Spark's ``_metadata.file_path`` and
     is matched to the listing's ``object_key``.  The listing is small (one
     row per object); only its paths reach the driver.
     """
-    keys = [r["object_key"] for r in listing.select("object_key").distinct().collect()]
-    if not keys:
+    spark = listing.sparkSession
+    pairs = [(r["object_key"], r["delivery_id"]) for r in
+             listing.select("object_key", "delivery_id").distinct().collect()]
+    if not pairs:
         return spark.createDataFrame([], DELIVERED_TRIP_SCHEMA)
-    rows = spark.read.schema(TRIP_SCHEMA).parquet(*keys).withColumn(
+    # Spark reports each row's file as a qualified URI; qualify the keys alike.
+    tags = spark.createDataFrame([(fs.qualify(spark, k), d) for k, d in pairs],
+                                 "__path string, delivery_id bigint")
+    rows = spark.read.schema(TRIP_SCHEMA).parquet(*[k for k, _ in pairs]).withColumn(
         "__path", F.col("_metadata.file_path"))
-    tags = listing.select(F.col("object_key").alias("__path"), "delivery_id")
     return rows.join(F.broadcast(tags), "__path").drop("__path")
 
 

@@ -100,3 +100,21 @@ def test_zoned_cast_reads_wall_time_as_utc(spark):
     df = cast_timestamps(spark.createDataFrame(rows, DELIVERED_TRIP_SCHEMA), zoned=True)
     got = df.select(F.unix_seconds("tpep_pickup_datetime")).first()[0]
     assert got == int(dt.datetime(2026, 7, 1, 12, tzinfo=dt.timezone.utc).timestamp())
+
+
+def test_landed_objects_are_read_and_tagged_with_their_delivery(spark, tmp_dir):
+    from fareloom.schemas import DELIVERY_SCHEMA, TRIP_SCHEMA
+    from fareloom.sources.parquet import read_landing_files
+
+    keys = []
+    for i, n in ((7, 2), (9, 3)):
+        rows = [trip(1, T(2026, 1, 5, h), T(2026, 1, 5, h, 30))[:20] for h in range(n)]
+        folder = os.path.join(tmp_dir, f"obj{i}")
+        spark.createDataFrame(rows, TRIP_SCHEMA).coalesce(1).write.parquet(folder)
+        part = [f for f in os.listdir(folder) if f.startswith("part-")][0]
+        keys.append((i, os.path.join(folder, part)))
+    listing = spark.createDataFrame(
+        [(i, f"tripdata_2026-01_{i:06d}.parquet", k, T(2026, 2, 1, tzinfo=UTC), 1, "SNAPPY", "0" * 32)
+         for i, k in keys], DELIVERY_SCHEMA)
+    got = read_landing_files(listing).groupBy("delivery_id").count().collect()
+    assert {r["delivery_id"]: r["count"] for r in got} == {7: 2, 9: 3}
