@@ -208,9 +208,10 @@ def invalid_trip_quarantine(spark: SparkSession, tables_dir: str, out_dir: str |
     cols = TRIP_FIELDS + ["delivery_id"]
     clean.select(*cols, "partition_date").write.mode("overwrite") \
         .partitionBy("partition_date").parquet(f"{out_dir}/clean")
-    bad.select(*cols, "reason", "partition_date").write.mode("overwrite") \
-        .partitionBy("partition_date").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/quarantine").select(*cols, "reason")
+    quarantined = bad.select(*cols, "reason", "partition_date")
+    quarantined.write.mode("overwrite").partitionBy("partition_date").parquet(f"{out_dir}/quarantine")
+    # An explicit schema keeps the read-back working when nothing was quarantined.
+    return spark.read.schema(quarantined.schema).parquet(f"{out_dir}/quarantine").select(*cols, "reason")
 
 
 def _profile_value(name: str, dtype) -> F.Column:

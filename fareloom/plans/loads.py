@@ -114,7 +114,7 @@ def single_file_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or fresh_work_dir(spark, "export")
     valid = cur.where(is_valid_trip()).select(*TRIP_FIELDS, "partition_date")
     export_month_files(valid, out_dir)
-    back = spark.read.parquet(out_dir)
+    back = spark.read.schema(valid.drop("partition_date").schema).parquet(out_dir)
     return back.select(*TRIP_FIELDS, file_month(F.col("_metadata.file_name")).alias("partition_date"))
 
 

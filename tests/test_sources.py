@@ -118,3 +118,14 @@ def test_landed_objects_are_read_and_tagged_with_their_delivery(spark, tmp_dir):
          for i, k in keys], DELIVERY_SCHEMA)
     got = read_landing_files(listing).groupBy("delivery_id").count().collect()
     assert {r["delivery_id"]: r["count"] for r in got} == {7: 2, 9: 3}
+
+
+def test_quarantine_reads_back_when_nothing_fails(spark, tmp_dir):
+    from fareloom.plans.checks import invalid_trip_quarantine
+    from tests.test_models import write_tables
+
+    root = os.path.join(tmp_dir, "t")
+    write_tables(spark, root, [trip(1, T(2026, 1, 5, 10), T(2026, 1, 5, 11))],
+                 [listing_row(1, "2026-01", T(2026, 2, 1, tzinfo=UTC))])
+    out = invalid_trip_quarantine(spark, root, out_dir=os.path.join(tmp_dir, "q"))
+    assert out.count() == 0 and out.columns[-1] == "reason"
