@@ -1,27 +1,31 @@
 """PageRank over a weighted edge list, as a sequence of DataFrame joins and aggregates.
 
-The edges are normalised by out-weight once, extended with two kinds of
-bookkeeping edges, hash-partitioned by target and checkpointed:
+The edges are normalised by out-weight once, extended with bookkeeping edges,
+hash-partitioned by target and checkpointed:
 
-* every node without out-edges gets an edge to a virtual *sink* node, so the
-  rank mass that must be spread evenly is summed like any contribution;
+* every node without out-edges gets an edge to a virtual *sink*, and the
+  sink has an edge of weight 1/N to every node, so the rank mass of
+  dangling nodes is collected in one iteration and spread evenly in the
+  next, like any other contribution;
 * every node gets a zero-weight self edge, so each iteration's aggregate
   yields a row for every node, even one without in-edges.
 
 Each iteration then reads the previous ranks exactly once: they are
-broadcast (the node count is checked first) to the edges, contributions are
-summed per target, and one window over the node-sized result adds the
-teleport share and the sink's mass spread over all nodes.  A reliable
-checkpoint every few iterations cuts the lineage and is where convergence is
-checked; the driver receives one number per check.
+broadcast (the node count is checked first) to the edges and contributions
+are summed per target -- one join and one aggregate, no global step.  At the
+fixed point the sink holds exactly the dangling mass, so the ranks are the
+usual PageRank.  A reliable checkpoint every few iterations cuts the lineage
+and is where convergence is checked; the driver receives one number per
+check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_NODES = 5_000_000
+SINK = -1
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
@@ -46,39 +50,43 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
     if partitions is None:
         cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = max(1, min(cap, -(-e.count() // edges_per_partition)))
-    parts = partitions
     out = e.groupBy("src").agg(F.sum("w").alias("out"))
     nodes = (e.select(F.col("src").alias("node")).union(e.select("node")).distinct()
-             .repartition(parts, "node").checkpoint())
+             .repartition(partitions, "node").checkpoint())
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
-    sink = F.lit(-1).cast("long")
-    dangling = nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti")
+    sink = F.lit(SINK).cast("long")
+    dangling = nodes.join(out.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
+    n_dangling = dangling.count()
     extended = (e.join(out, "src").select("src", "node", (F.col("w") / F.col("out")).alias("p"))
                 .unionByName(dangling.select(F.col("node").alias("src"), sink.alias("node"),
                                              F.lit(1.0).alias("p")))
+                .unionByName(nodes.select(sink.alias("src"), "node", F.lit(1.0 / n).alias("p")))
                 .unionByName(nodes.select(F.col("node").alias("src"), "node", F.lit(0.0).alias("p")))
-                .repartition(parts, "node").checkpoint())
+                .repartition(partitions, "node").checkpoint())
     teleport = (1.0 - damping) / n
-    everything = Window.partitionBy(F.lit(0))
-    broadcastable = n <= max_broadcast_nodes
+    broadcastable = n + 1 <= max_broadcast_nodes
 
-    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    start = nodes.withColumn("rank", F.lit(1.0 / n))
+    if n_dangling:
+        start = start.unionByName(spark.range(1).select(sink.alias("node"),
+                                                        F.lit(n_dangling / n).alias("rank")))
+    ranks = start.checkpoint()
     last = ranks
     for i in range(1, max_iter + 1):
         side = ranks.select(F.col("node").alias("src"), "rank")
         contrib = extended.join(F.broadcast(side) if broadcastable else side, "src") \
             .groupBy("node").agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        mass = F.sum(F.when(F.col("node") == sink, F.col("c"))).over(everything)
-        ranks = contrib.withColumn("__m", F.coalesce(mass, F.lit(0.0))).where(F.col("node") != sink) \
-            .select("node", (F.lit(teleport) + F.lit(damping) * (F.col("c") + F.col("__m") / F.lit(float(n))))
-                    .alias("rank"))
+        # The sink keeps the raw dangling mass; real nodes get teleport plus damped inflow.
+        ranks = contrib.select("node", F.when(F.col("node") == sink, F.col("c")).otherwise(
+            F.lit(teleport) + F.lit(damping) * F.col("c")).alias("rank"))
         if i % check_every == 0 or i == max_iter:
             ranks = ranks.checkpoint()
             delta = ranks.join(last.withColumnRenamed("rank", "old"), "node") \
+                .where(F.col("node") != sink) \
                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
             last = ranks
             if delta is not None and delta < tol:
                 break
-    return ranks
+    return ranks.where(F.col("node") != sink)
