@@ -143,19 +143,21 @@ def redelivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     delivery) and once as *old* (for its successor); one aggregate keyed by
     (target delivery, all columns) then holds both multiplicities.  Grouping
     treats NULL = NULL and NaN = NaN, and the partial step collapses repeats.
+    The trips are scanned once: a broadcast role table tags each row with
+    the comparisons it takes part in.
     """
     deliveries = read_table(spark, tables_dir, "file_deliveries")
     trips = read_table(spark, tables_dir, "taxi_trips")
     order = Window.partitionBy("file_name").orderBy("delivered_at", "delivery_id")
     pairs = deliveries.select("delivery_id", F.lag("delivery_id").over(order).alias("previous_id")) \
         .where(F.col("previous_id").isNotNull())
-    pairs_b = bounded_broadcast(pairs)
-    as_new = trips.join(pairs_b, "delivery_id").select(
-        F.col("delivery_id").alias("target"), F.lit(1).alias("is_new"), *TRIP_FIELDS)
-    as_old = trips.join(pairs_b.select(F.col("delivery_id").alias("target"),
-                                       F.col("previous_id").alias("delivery_id")), "delivery_id") \
-        .select("target", F.lit(0).alias("is_new"), *TRIP_FIELDS)
-    cells = as_new.unionByName(as_old)
+    # Each delivery plays up to two roles: new rows of its own comparison and
+    # old rows of its successor's.  One broadcast join against this small
+    # role table yields both from a single scan of the trips.
+    roles = pairs.select("delivery_id", F.col("delivery_id").alias("target"), F.lit(1).alias("is_new")) \
+        .unionByName(pairs.select(F.col("previous_id").alias("delivery_id"),
+                                  F.col("delivery_id").alias("target"), F.lit(0).alias("is_new")))
+    cells = trips.join(bounded_broadcast(roles), "delivery_id").select("target", "is_new", *TRIP_FIELDS)
     fin = finite_or_null("total_amount")
     counted = cells.groupBy("target", *TRIP_FIELDS).agg(
         F.sum("is_new").alias("n_new"),
