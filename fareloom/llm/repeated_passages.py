@@ -162,8 +162,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
     distinct = texts.join(others, "id", "left_anti")
 
     level = distinct.mapInArrow(representatives(length, half), f"part long, id {kind}")
-    twice = level.groupBy("part").count().where("count > 1").select("part")
-    repeated = stored(level.join(twice, "part", "left_semi").groupBy("id")
+    twice = stored(level.groupBy("part").count().where("count > 1").select("part"), "parts-found-twice")
+    repeated = stored(level.join(small_side(twice, F.lit(16)), "part", "left_semi").groupBy("id")
                       .agg(F.collect_set("part").alias("parts")), "repeated-parts")
     side = small_side(repeated, 32 + 8 * F.size("parts"))
 
