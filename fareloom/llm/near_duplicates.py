@@ -129,10 +129,9 @@ def candidate_pairs(distinct: DataFrame, percent: int) -> DataFrame:
         F.col("high").bitwiseXOR(F.shiftrightunsigned("key", 1)))).alias("other")).where("id <> other").distinct()
     share = percent / 100
     enough = math.floor(N_HASHES * share - 4.5 * math.sqrt(N_HASHES * share * (1 - share)))
-    side = small_side(distinct.select("id", "least"), F.lit(32 + 4 * N_HASHES))
-    theirs = side.select(F.col("id").alias("other"), F.col("least").alias("least_other"))
+    theirs = distinct.select(F.col("id").alias("other"), F.col("least").alias("least_other"))
     agreement = sum((F.col("least")[i] == F.col("least_other")[i]).cast("int") for i in range(N_HASHES))
-    return met.join(side, "id").join(theirs, "other").select("id", "other", agreement.alias("agreement")) \
+    return met.join(distinct, "id").join(theirs, "other").select("id", "other", agreement.alias("agreement")) \
         .where(F.col("agreement") >= enough)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareloom.session import fresh_work_dir
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
