@@ -89,4 +89,6 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
             last = ranks
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iter} iterations")
     return ranks.where(F.col("node") != sink)

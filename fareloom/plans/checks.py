@@ -381,12 +381,14 @@ def implausible_trip_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 UNKNOWN_CODE_REPORT_SQL = CURRENT_TRIPS_SQL + """
 SELECT 'vendor' AS kind, CAST(t.VendorID AS BIGINT) AS code, COUNT(*) AS trips,
        COALESCE(SUM(CASE WHEN isfinite(t.total_amount) THEN t.total_amount END), 0.0) AS revenue
-FROM valid_trips t LEFT JOIN vendor_names v ON t.VendorID = v.vendor_id
+FROM valid_trips t LEFT JOIN (SELECT vendor_id, MAX(vendor_name) AS vendor_name FROM vendor_names GROUP BY 1) v
+  ON t.VendorID = v.vendor_id
 WHERE v.vendor_name IS NULL GROUP BY 1, 2
 UNION ALL
 SELECT 'payment' AS kind, t.payment_type AS code, COUNT(*) AS trips,
        COALESCE(SUM(CASE WHEN isfinite(t.total_amount) THEN t.total_amount END), 0.0) AS revenue
-FROM valid_trips t LEFT JOIN payment_codes p ON t.payment_type = p.payment_type
+FROM valid_trips t LEFT JOIN (SELECT payment_type, MAX(payment_type_desc) AS payment_type_desc FROM payment_codes GROUP BY 1) p
+  ON t.payment_type = p.payment_type
 WHERE p.payment_type_desc IS NULL GROUP BY 1, 2
 """
 
@@ -397,7 +399,8 @@ def unknown_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = cur.where(is_valid_trip()).select("VendorID", "payment_type", "total_amount")
 
     def missing(kind, key, lookup, lookup_key, label):
-        e = enrich(v, lookup, key, lookup_key, [label]).where(F.col(label).isNull())
+        labels = lookup.groupBy(lookup_key).agg(F.max(label).alias(label))
+        e = enrich(v, labels, key, lookup_key, [label]).where(F.col(label).isNull())
         return e.groupBy(F.lit(kind).alias("kind"), F.col(key).cast("bigint").alias("code")).agg(
             F.count(F.lit(1)).alias("trips"),
             F.coalesce(F.sum(finite_or_null("total_amount")), F.lit(0.0)).alias("revenue"))

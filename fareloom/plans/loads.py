@@ -26,7 +26,7 @@ from fareloom.plans.warehouse import FACT, LOAD_LOG, MART, PAYMENTS, STAGING, VE
 from fareloom.schemas import TRIP_FIELDS
 from fareloom.session import fresh_work_dir
 from fareloom.sources.landing import current_trips
-from fareloom.sources.parquet import read_declared, recompress
+from fareloom.sources.parquet import export_file, read_declared, recompress
 from fareloom.sources.tables import read_table, read_tables, table_path
 
 FIRST_MONTH, LAST_MONTH = "2025-07-01", "2026-06-01"
@@ -75,14 +75,22 @@ SELECT {", ".join(TRIP_FIELDS)}, delivery_id FROM current_trips
 """
 
 
-def export_month_files(rows: DataFrame, out_dir: str, month_col: str = "partition_date") -> list[str]:
+def listed_months(deliveries: DataFrame) -> list:
+    """Every file month of the landing listing, in order."""
+    months = deliveries.select(file_month("file_name").alias("m")).where("m is not null").distinct()
+    return sorted(r["m"] for r in months.collect())
+
+
+def export_month_files(rows: DataFrame, out_dir: str, month_col: str = "partition_date",
+                       months: list | None = None) -> list[str]:
     """Publish each month of ``rows`` as exactly one file ``tripdata_YYYY-MM.parquet``.
 
     One job writes every month: rows are hash-partitioned by month, so each
     month's rows meet in one writer task and its folder holds one part file.
     Each part then replaces any old file in one overwriting rename, so the old
     file is kept until the new one is in place.  Every month folder must hold
-    exactly one part file, or the job fails before publishing it.
+    exactly one part file, or the job fails before publishing it.  A month of
+    ``months`` without rows gets a file without rows, so no older one stays readable.
     """
     from fareloom.sources import fs
 
@@ -103,6 +111,10 @@ def export_month_files(rows: DataFrame, out_dir: str, month_col: str = "partitio
             final = f"{out_dir.rstrip('/')}/{monthly.month_file_name(m)}"
             fs.replace(spark, f"{tmp}/{folder}/{parts[0]}", final)
             published.append(final)
+        for m in months or []:
+            final = f"{out_dir.rstrip('/')}/{monthly.month_file_name(m)}"
+            if final not in published:
+                published.append(export_file(rows.limit(0).drop(month_col), final))
     finally:
         fs.delete(spark, tmp)
     return published
@@ -113,7 +125,7 @@ def single_file_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     cur, _, _ = current_inputs(spark, tables_dir)
     out_dir = out_dir or fresh_work_dir(spark, "export")
     valid = cur.where(is_valid_trip()).select(*TRIP_FIELDS, "partition_date")
-    export_month_files(valid, out_dir)
+    export_month_files(valid, out_dir, months=listed_months(read_table(spark, tables_dir, "file_deliveries")))
     back = spark.read.schema(valid.drop("partition_date").schema).parquet(out_dir)
     return back.select(*TRIP_FIELDS, file_month(F.col("_metadata.file_name")).alias("partition_date"))
 
@@ -151,7 +163,7 @@ WHERE partition_date = DATE '2026-01-01'
 """
 
 
-def load_audit_log(spark: SparkSession, tables_dir: str, dag_id: str = "load_stg_to_dds",
+def load_audit_log(spark: SparkSession, tables_dir: str, dag_id: str = "monthly_load",
                    run_id: str = "manual", warehouse: str | None = None,
                    at: dt.datetime | None = None) -> DataFrame:
     """Append one audit row per current file with its valid row count; return this run's rows."""

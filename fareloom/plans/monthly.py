@@ -113,7 +113,7 @@ def audit_rows(spark: SparkSession, dag_id: str, run_id: str, counts: list[tuple
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
-def promote_month(wh: Warehouse, month, dag_id: str = "load_stg_to_dds", run_id: str | None = None,
+def promote_month(wh: Warehouse, month, dag_id: str = "monthly_load", run_id: str | None = None,
                   at: dt.datetime | None = None) -> int:
     """Copy the staging month into the fact unchanged, with one load time, and audit it.
 

@@ -9,7 +9,7 @@ from the caller, never from this library.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,19 +30,20 @@ class JdbcConnection:
     extra: dict = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
-        """Spark JDBC options.
+        """Spark JDBC options; what is not given is left to the driver."""
+        named = {"url": self.url, "driver": self.driver, "user": self.user, "password": self.password}
+        return {k: str(v) for k, v in {**self.extra, **named}.items() if v is not None}
 
-        An empty or literal 'None' user becomes 'default', and such a password
-        is left out altogether, as some drivers reject an empty one.
+    def for_append(self) -> JdbcConnection:
+        """The connection mart rows are appended through.
+
+        Settings that were never filled in arrive as '' or 'None'.  Such a user
+        is the database's 'default' one, who has no password to send.
         """
-        opts = {"url": self.url, **{k: str(v) for k, v in self.extra.items()}}
-        if self.driver:
-            opts["driver"] = self.driver
-        user = self.user if self.user and self.user != "None" else "default"
-        opts["user"] = user
-        if self.password and self.password != "None":
-            opts["password"] = self.password
-        return opts
+        def filled(value: str | None) -> str | None:
+            return None if value in ("", "None") else value
+
+        return replace(self, user=filled(self.user) or "default", password=filled(self.password))
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def append_jdbc(df: DataFrame, conn: JdbcConnection, table: str,
     target month first if the load must be repeatable.  ``writers`` caps the
     number of concurrent connections.
     """
-    writer = df.write.format("jdbc").options(**conn.options()).option("dbtable", table) \
+    writer = df.write.format("jdbc").options(**conn.for_append().options()).option("dbtable", table) \
         .option("batchsize", batch_size).mode("append")
     if writers:
         writer = writer.option("numPartitions", writers)

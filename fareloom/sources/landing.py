@@ -63,7 +63,8 @@ def current_trips(trips: DataFrame, deliveries: DataFrame, lineage: bool = True,
     """Trip rows of the deliveries in force, with ``source_file`` and ``partition_date``.
 
     Rows of superseded deliveries drop out; repeats within a delivery stay.
-    With ``month`` only that file month's deliveries are kept.
+    With ``month`` only that file month's deliveries are kept; the range of
+    their ids is pushed into the trip scan, which skips other months' row groups.
     The resolved listing is broadcast only if its row count is under
     ``max_broadcast_rows``; otherwise the join shuffles on ``delivery_id``.
     """
@@ -72,6 +73,8 @@ def current_trips(trips: DataFrame, deliveries: DataFrame, lineage: bool = True,
         from fareloom.functions.months import normalise_month
 
         keys = keys.where(F.col("partition_date") == F.lit(normalise_month(month)))
+        first, last = keys.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        trips = trips.where(F.col("delivery_id").between(F.lit(first), F.lit(last)))
     keys = bounded_broadcast(keys, max_broadcast_rows)
     joined = trips.join(keys, "delivery_id", "inner")
     cols = [c for c in trips.columns] + (["source_file", "partition_date"] if lineage else [])
