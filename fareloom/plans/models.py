@@ -128,19 +128,19 @@ def zone_demand_forecast(spark: SparkSession, tables_dir: str, history_days: int
 
 def _bucket(c: F.Column) -> F.Column:
     """Logarithmic bucket: 0 for values below 1, then one bucket per doubling."""
-    return F.when(c.isNull() | F.isnan(c) | (c < 1), F.lit(0)).otherwise(
-        F.least(F.floor(F.log2(c)).cast("int") + 1, F.lit(16)))
+    return F.when(is_finite(c) & (c >= 1), F.floor(F.log2(c)).cast("int") + 1).otherwise(F.lit(0))
 
 
-def fare_anomaly_scores(spark: SparkSession, tables_dir: str, min_group: int = 30,
+def fare_anomaly_scores(spark: SparkSession, tables_dir: str, prior_trips: int = 30,
                         threshold: float = 5.0) -> DataFrame:
     """Robust score of each valid trip's total against trips like it.
 
     Trips are grouped by pickup zone, distance bucket and duration bucket;
     each group's median and interquartile range of ``total_amount`` come
     from mergeable quantile sketches (partial aggregation, so a hot zone is
-    summarised before the shuffle).  Groups with fewer than ``min_group``
-    trips fall back to the zone-free (distance, duration) group.  The score is
+    summarised before the shuffle).  They are blended with those of the zone-free
+    (distance, duration) group, which counts as ``prior_trips`` trips, so a
+    small group leans on it and a large one hardly does.  The score is
     ``|total - median| / max(IQR / 1.349, 1)``; trips above ``threshold`` are
     flagged.  Every valid trip with a finite total gets a row.
     """
@@ -156,10 +156,9 @@ def fare_anomaly_scores(spark: SparkSession, tables_dir: str, min_group: int = 3
     zone_b = bounded_broadcast(materialize(zone), 2_000_000)
     wide_b = bounded_broadcast(materialize(wide), 10_000)
     j = t.join(zone_b, ["pu_location_id", "db", "mb"], "left").join(wide_b, ["db", "mb"], "left")
-    use_zone = F.col("zn") >= min_group
-    qs = F.when(use_zone, F.col("zq")).otherwise(F.col("gq"))
-    med = qs[1]
-    spread = F.greatest((qs[2] - qs[0]) / F.lit(1.349), F.lit(1.0))
+    own = F.coalesce(F.col("zn") / (F.col("zn") + prior_trips), F.lit(0.0))
+    low, med, high = (own * F.coalesce(F.col("zq")[i], F.lit(0.0)) + (1 - own) * F.col("gq")[i] for i in range(3))
+    spread = F.greatest((high - low) / F.lit(1.349), F.lit(1.0))
     score = F.abs(F.col("total_amount") - med) / spread
     return j.select(
         "delivery_id", "tpep_pickup_datetime", "pu_location_id", "do_location_id", "trip_distance",

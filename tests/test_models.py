@@ -32,16 +32,17 @@ def test_anomaly_scores_match_exact_quantiles(spark, tmp_dir):
                          pu=100 + i % 3, distance=rnd.choice([0.5, 3.0, 9.0])))
     root = os.path.join(tmp_dir, "t")
     write_tables(spark, root, rows, [listing_row(1, "2026-01", dt.datetime(2026, 2, 1, tzinfo=UTC))])
-    got = models.fare_anomaly_scores(spark, root, min_group=1).collect()
+    got = models.fare_anomaly_scores(spark, root, prior_trips=30).collect()
     assert len(got) == 400
 
     def bucket(x):
-        return 0 if x < 1 else min(int(math.floor(math.log2(x))) + 1, 16)
+        return 0 if x < 1 else int(math.floor(math.log2(x))) + 1
 
-    groups = {}
+    groups, wide = {}, {}
     for r in rows:
         minutes = (r[2] - r[1]).total_seconds() / 60
         groups.setdefault((r[7], bucket(r[4]), bucket(minutes)), []).append(r[16])
+        wide.setdefault((bucket(r[4]), bucket(minutes)), []).append(r[16])
 
     def q(xs, p):
         xs = sorted(xs)
@@ -49,9 +50,11 @@ def test_anomaly_scores_match_exact_quantiles(spark, tmp_dir):
 
     for r in got:
         xs = groups[(r["pu_location_id"], bucket(r["trip_distance"]), bucket(r["duration_minutes"]))]
-        med = q(xs, 0.5)
-        spread = max((q(xs, 0.75) - q(xs, 0.25)) / 1.349, 1.0)
-        assert r["expected_total"] == med
+        every = wide[(bucket(r["trip_distance"]), bucket(r["duration_minutes"]))]
+        own = len(xs) / (len(xs) + 30)
+        low, med, high = (own * q(xs, p) + (1 - own) * q(every, p) for p in (0.25, 0.5, 0.75))
+        spread = max((high - low) / 1.349, 1.0)
+        assert math.isclose(r["expected_total"], med)
         assert math.isclose(r["score"], abs(r["total_amount"] - med) / spread, rel_tol=1e-9)
     assert {r["total_amount"] for r in got if r["is_anomaly"]} == {900.0}
 
