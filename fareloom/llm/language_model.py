@@ -3,7 +3,8 @@
 A text can be cut into vocabulary pieces in many ways.  Its probability is the sum over
 all of them, which a forward recursion in log space adds up without listing them.  A piece's
 probability starts from its rank in the existing vocabulary and follows the training texts the more of
-them there are.  Pieces never cross white space, so words are scored once each and a text is
+them there are.  Every word of the training texts is one more piece, so a word met before can also be
+taken whole.  Pieces never cross white space, so words are scored once each and a text is
 the sum of its words.
 
 Every text is also scored by plain add-one word frequencies, as a base to compare with.
@@ -30,6 +31,7 @@ from fareloom.sources.tables import read_table
 TABLE_WORDS = 400_000
 FLUSH_WORDS = 1_000_000
 PRIOR_TOKENS = 10_000.0
+DISCOUNT = 0.5
 START, END = "▁", "</s>"
 
 
@@ -112,14 +114,28 @@ def log_probability(word: str, scores: dict[str, float], longest: int) -> float:
     return sums[-1]
 
 
-def scored_words(scores: dict[str, float]):
+def with_whole_words(log_p, seen, train_tokens: int, distinct: int):
+    """Add the cut that takes a token whole to the log probability ``log_p`` of all its other cuts.
+
+    Each of the ``distinct`` training tokens gives up ``DISCOUNT`` of its count; together that is
+    the share of the vocabulary's pieces.  Without training tokens these have it all.
+    """
+    if not train_tokens:
+        return log_p
+    with np.errstate(divide="ignore"):
+        whole = np.log(np.maximum(np.subtract(seen, DISCOUNT), 0.0) / train_tokens)
+    return np.logaddexp(whole, math.log(DISCOUNT * distinct / train_tokens) + np.asarray(log_p))
+
+
+def scored_words(scores: dict[str, float], train_tokens: int, distinct: int):
     """Task function: hash, counts and log probability of every word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longest = max(map(len, scores))
         for batch in batches:
             for low, high in slices(batch["word"], max_rows=100_000):
                 part = batch.slice(low, high - low)
-                found = [log_probability(x, scores, longest) for x in part["word"].to_pylist()]
+                cuts = np.array([log_probability(x, scores, longest) for x in part["word"].to_pylist()])
+                found = with_whole_words(cuts, part["seen"].to_numpy(), train_tokens, distinct)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(words_of(part["word"]).hashes.view(np.int64)), part["seen"], part["uses"], pa.array(found)],
                     ["word", "seen", "uses", "log_p"])
@@ -184,12 +200,15 @@ def score_texts(docs: DataFrame, learns: Column, vocabulary_file: str, id_col: s
     n_texts = texts.where("learns").count()
     seen, distinct = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
     train_tokens, end_known = seen + n_texts, int(n_texts > 0)
-    smoothed = math.log10(train_tokens + distinct + end_known + 1)
+    distinct += end_known
+    smoothed = math.log10(train_tokens + distinct + 1)
 
     pieces = counts.where("seen > 0").mapInArrow(piece_counts(vocabulary_file), "piece long, n long") \
         .groupBy("piece").agg(F.sum("n").alias("n")).collect()
     scores = piece_scores(vocabulary_file, {r["piece"]: r["n"] for r in pieces}, n_texts)
-    words = stored(counts.mapInArrow(scored_words(scores), "word long, seen long, uses long, log_p double"), "word-scores")
+    words = stored(counts.mapInArrow(scored_words(scores, train_tokens, distinct),
+                                     "word long, seen long, uses long, log_p double"), "word-scores")
+    end = float(with_whole_words(scores[END], n_texts, train_tokens, distinct))
 
     least = frequent_words(words, TABLE_WORDS)
     top = words.where(F.col("uses") >= least).select("word", "seen", "log_p").toArrow()
@@ -213,7 +232,7 @@ def score_texts(docs: DataFrame, learns: Column, vocabulary_file: str, id_col: s
             F.col("id").alias(id_col), (~F.col("learns")).alias("held_out"), n_tokens.alias("n_tokens"),
             (both("n_known", "known_2") + end_known).alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
             (both("log_counts", "counts_2") + math.log10(n_texts + 1) - n_tokens * smoothed).alias("base_score"),
-            ((both("log_p", "p_2") + scores[END]) / math.log(10)).alias("score"))
+            ((both("log_p", "p_2") + end) / math.log(10)).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fareloom.llm import huffman
-from fareloom.llm.language_model import log_probability, score_texts
+from fareloom.llm.language_model import log_probability, score_texts, with_whole_words
 from fareloom.llm.near_duplicates import near_duplicates
 from fareloom.llm.packing import pack_sequences, packing_plan
 from fareloom.llm.quality import apply_rules, window_words, words
@@ -159,3 +159,16 @@ def test_lattice_sums_over_all_segmentations(docs, empty):
         assert result[i].base_score == pytest.approx(sum(math.log10((learned[x] + 1) / (n + v + 1)) for x in w))
         assert result[i].score < 0
     assert score_texts(empty, F.lit(True), file).count() == 0
+    cuts = {"a": 0.2, "b": 0.3, "unseen": 0.5}
+    seen = {"a": 1, "b": 9, "unseen": 0}
+    both = {w: math.exp(with_whole_words(math.log(p), seen[w], 10, 2)) for w, p in cuts.items()}
+    assert both == pytest.approx({"a": 0.05 + 0.1 * 0.2, "b": 0.85 + 0.1 * 0.3, "unseen": 0.1 * 0.5})
+    assert with_whole_words(-3.0, 0, 0, 0) == -3.0
+
+
+def test_words_of_the_training_texts_make_new_text_likelier(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = [(i, "zqxv kwpj zqxv vvbn") for i in range(20)] + [(20, "zqxv vvbn kwpj"), (21, "zvqx bvvn wkpj")]
+    scores = {r.doc_id: r.score for r in score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 20, file).collect()}
+    assert scores[20] > -3.0 > -12.0 > scores[21]
