@@ -185,11 +185,10 @@ def backfill(wh: Warehouse, trips: DataFrame, deliveries: DataFrame, first, last
              on_batch_done: Callable[[list[dt.date]], None] | None = None) -> list:
     """Load every file month from ``first`` to ``last`` in a few multi-month jobs.
 
-    One aggregate gives every month's total and valid counts; months with
-    rows but no valid row are reported and skipped.  The remaining months are
-    written by one job per table, each replacing exactly its months'
-    partitions (months without valid rows are cleared explicitly, since a
-    dynamic overwrite cannot see them).  A month counts as done once its
+    One aggregate gives every month's total and valid counts; months without a
+    valid row are reported and keep what they had, as when refreshed alone.  The
+    remaining months are written by one job per table, each replacing exactly its
+    months' partitions.  A month counts as done once its
     audit row is written, after its mart partition: a restart with the same
     ``dag_id``/``run_id`` skips done months and reloads any month cut short
     in full.  ``batch_months`` bounds how many months one job carries.
@@ -214,11 +213,11 @@ def backfill(wh: Warehouse, trips: DataFrame, deliveries: DataFrame, first, last
         if r["valid_rows"] > 0:
             agg["files"].add(r["file_name"])
     for agg in by_month.values():
-        agg["passed"] = not (agg["total_rows"] > 0 and agg["valid_rows"] == 0)
+        agg["passed"] = agg["valid_rows"] > 0
     stats = [{k: v for k, v in agg.items() if k != "files"} for agg in by_month.values()]
     failed = sorted(m for m, r in by_month.items() if not r["passed"])
     for m in failed:
-        log.error("backfill: month %s has rows but none valid; not loaded", m)
+        log.error("backfill: month %s has no valid row; not loaded", m)
     load = [m for m in todo if m in by_month and m not in failed]
     step = batch_months or max(len(load), 1)
     seed_vendors, seed_payments = wh.read(VENDORS), wh.read(PAYMENTS)
@@ -240,16 +239,10 @@ def completed_months(wh: Warehouse, dag_id: str, run_id: str) -> set[dt.date]:
 
 
 def _load_batch(wh: Warehouse, trips, deliveries, batch, by_month, vendors, payments, at) -> None:
-    spark = wh.spark
     in_batch = F.col("partition_date").isin([F.lit(m) for m in batch])
     current = current_trips(trips, deliveries).where(in_batch & is_valid_trip())
     staged = conform_typed(current, keep=["source_file", "partition_date"]).withColumn(
         "load_date", F.lit(None).cast("timestamp"))
-    from fareloom.plans.warehouse import SCHEMAS
-
-    for m in [m for m in batch if int(by_month[m]["valid_rows"]) == 0]:
-        for table in (STAGING, FACT, MART):
-            wh.replace_month(table, spark.createDataFrame([], SCHEMAS[table]), m)
     # Staging: one job, only the batch's (month, file) partitions replaced;
     # files of these months that no longer have valid rows are emptied after.
     present = {(m, f) for m in batch for f in by_month[m]["files"]}

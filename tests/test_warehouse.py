@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fareloom.plans import monthly
 from fareloom.plans.warehouse import FACT, LOAD_LOG, MART, STAGING, PartitionMissing, Warehouse
 from fareloom.sources.landing import current_trips
-from tests.helpers import T, edge_case_tables, trip
+from tests.helpers import T, UTC, edge_case_tables, frames, listing_row, trip
 
 AT = dt.datetime(2026, 5, 1, 12)
 
@@ -139,3 +139,18 @@ def test_backfill_reload_drops_pickup_months_that_lost_their_rows(spark, tmp_dir
     monthly.backfill(wh, t2, d2, "2026-01", "2026-01", run_id="second", at=AT)
     assert wh.read(MART).where(F.col("pickup_month") == dt.date(2025, 12, 1)).count() == 0
     assert wh.read_month(FACT, "2026-01").count() == 1
+
+
+def test_backfill_reports_an_empty_month_and_leaves_it_as_it_was(spark, tmp_dir):
+    rows = [trip(1, T(2026, 1, 5, 10), T(2026, 1, 5, 10, 20), total=20.0, delivery=1),
+            trip(1, T(2026, 2, 5, 10), T(2026, 2, 5, 10, 20), total=30.0, delivery=2)]
+    listing = [listing_row(1, "2026-01", T(2026, 2, 2, tzinfo=UTC)), listing_row(2, "2026-02", T(2026, 3, 2, tzinfo=UTC))]
+    t, d, v, p = frames(spark, rows, listing)
+    wh = Warehouse(spark, os.path.join(tmp_dir, "wh")).create_layers()
+    monthly.seed_dimensions(wh, v, p)
+    monthly.backfill(wh, t, d, "2026-01", "2026-02", run_id="first", at=AT)
+    _, emptied, _, _ = frames(spark, rows, [*listing, listing_row(3, "2026-01", T(2026, 4, 2, tzinfo=UTC))])
+    stats = monthly.backfill(wh, t, emptied, "2026-01", "2026-02", run_id="second", at=AT)
+    assert {r["partition_date"].month: r["passed"] for r in stats} == {1: False, 2: True}
+    assert sorted(r["total_amount"] for r in wh.read(FACT).collect()) == [20.0, 30.0]
+    assert wh.read(LOAD_LOG).where("run_id = 'second'").count() == 1
