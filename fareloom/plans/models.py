@@ -37,17 +37,16 @@ TIP_FEATURES = ["fare", "distance", "minutes", "hour", "weekday", "pu", "do"]
 
 
 def _tip_frame(v: DataFrame) -> DataFrame:
-    def clean(c, lo, hi):
-        x = F.col(c)
-        return F.when(is_finite(x), F.least(F.greatest(x, F.lit(lo)), F.lit(hi))).otherwise(F.lit(0.0))
+    def signed_log(x):
+        """Tames extreme values without a ceiling, so no two trips become equal."""
+        return F.when(is_finite(x), F.signum(x) * F.log1p(F.abs(x))).otherwise(F.lit(0.0))
 
-    minutes = duration_minutes()
     return v.select(
         "delivery_id", "tpep_pickup_datetime", "tip_amount",
         pickup_month().alias("pickup_month"),
-        clean("fare_amount", -500.0, 500.0).alias("fare"),
-        clean("trip_distance", 0.0, 200.0).alias("distance"),
-        F.when(minutes.isNotNull(), F.least(minutes, F.lit(600.0))).otherwise(F.lit(0.0)).alias("minutes"),
+        signed_log(F.col("fare_amount")).alias("fare"),
+        signed_log(F.col("trip_distance")).alias("distance"),
+        signed_log(duration_minutes()).alias("minutes"),
         F.hour("tpep_pickup_datetime").cast("double").alias("hour"),
         F.dayofweek("tpep_pickup_datetime").cast("double").alias("weekday"),
         F.coalesce(F.col("PULocationID"), F.lit(0)).cast("double").alias("pu"),
@@ -56,7 +55,7 @@ def _tip_frame(v: DataFrame) -> DataFrame:
 
 
 def tip_model_stages():
-    """Linear regression on fare, distance and duration plus one-hot hour, weekday and zones."""
+    """Linear regression on the logs of fare, distance and duration plus one-hot hour, weekday and zones."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import LinearRegression
