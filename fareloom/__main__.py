@@ -4,22 +4,28 @@
         --output s3a://bucket/out/mart --month 2026-01
 
 Every job in :data:`JOBS` takes the session and the tables folder; extra
-``--param key=value`` pairs are passed as keyword arguments.
+``--param key=value`` pairs are passed as keyword arguments.  Values that read as JSON
+(``28``, ``0.5``, ``true``) are passed as such, others as text.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 
-from fareloom.plans import checks, landing, loads, marts, models, reports, scans
+from fareloom.plans import checks, history, landing, layers, loads, marts, models, reports, scans
 from fareloom.session import build_session
 
 JOBS = {
     "daily_revenue": marts.daily_revenue_all_months,
+    "create_layers": layers.create_layers,
     "refresh_month": loads.refresh_month,
     "backfill_months": loads.backfill_months,
     "recompress_month": loads.recompress_month,
     "load_staging_month": loads.load_staging_month,
+    "promote_month": loads.promote_month,
+    "build_mart_month": loads.build_mart_month,
+    "load_audit_log": loads.load_audit_log,
     "apply_redelivery": loads.apply_redelivery,
     "single_file_export": loads.single_file_export,
     "validation_stats": checks.validation_stats,
@@ -28,6 +34,8 @@ JOBS = {
     "landing_inventory": landing.landing_inventory,
     "late_delivery_report": landing.late_delivery_report,
     "redelivery_diff": landing.redelivery_diff,
+    "month_restatement_history": history.month_restatement_history,
+    "peak_trips_underway": history.peak_trips_underway,
     "hourly_pickups_by_zone": reports.hourly_pickups_by_zone,
     "od_matrix_monthly": reports.od_matrix_monthly,
     "revenue_rollup_cube": reports.revenue_rollup_cube,
@@ -40,15 +48,24 @@ JOBS = {
 }
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """``key=value`` as a pair."""
+    key, _, value = text.partition("=")
+    try:
+        return key, json.loads(value)
+    except ValueError:
+        return key, value
+
+
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="fareloom", description=__doc__.splitlines()[0])
     ap.add_argument("job", choices=sorted(JOBS))
     ap.add_argument("--tables", required=True, help="folder holding the input tables")
     ap.add_argument("--output", help="write the result here as Parquet (default: show it)")
     ap.add_argument("--month", help="file month for month-scoped jobs (any day of it)")
-    ap.add_argument("--param", action="append", default=[], help="extra key=value argument")
+    ap.add_argument("--param", action="append", default=[], type=parameter, help="extra key=value argument")
     args = ap.parse_args(argv)
-    kwargs = dict(p.split("=", 1) for p in args.param)
+    kwargs = dict(args.param)
     if args.month:
         kwargs["month"] = args.month
     spark = build_session(f"fareloom-{args.job}")

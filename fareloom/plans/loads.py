@@ -158,6 +158,20 @@ def load_staging_month(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH
     return wh.read_month(STAGING, month)
 
 
+def promote_month(spark: SparkSession, tables_dir: str, warehouse: str, month=DEFAULT_MONTH) -> DataFrame:
+    """Copy one month that ``warehouse`` has staged into its facts; the input tables are not read."""
+    wh = Warehouse(spark, warehouse)
+    monthly.promote_month(wh, month)
+    return wh.read_month(FACT, month)
+
+
+def build_mart_month(spark: SparkSession, tables_dir: str, warehouse: str, month=DEFAULT_MONTH) -> DataFrame:
+    """Rebuild one month's mart from the facts in ``warehouse`` and the lookups in the input tables."""
+    wh, _ = _seeded(spark, tables_dir, warehouse, "mart")
+    monthly.build_mart_month(wh, month)
+    return _mart_rows(wh, [month])
+
+
 LOAD_STAGING_MONTH_SQL = CURRENT_TRIPS_SQL + STAGING_SELECT + """
 WHERE partition_date = DATE '2026-01-01'
 """
