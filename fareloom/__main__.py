@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from fareloom.plans import checks, history, landing, layers, loads, marts, models, reports, scans
+from fareloom.plans import checks, drift, history, landing, layers, loads, marts, models, reports, scans
 from fareloom.session import build_session
 
 JOBS = {
@@ -36,6 +36,7 @@ JOBS = {
     "redelivery_diff": landing.redelivery_diff,
     "month_restatement_history": history.month_restatement_history,
     "peak_trips_underway": history.peak_trips_underway,
+    "monthly_drift_report": drift.monthly_drift_report,
     "hourly_pickups_by_zone": reports.hourly_pickups_by_zone,
     "od_matrix_monthly": reports.od_matrix_monthly,
     "revenue_rollup_cube": reports.revenue_rollup_cube,
