@@ -5,10 +5,14 @@ hashes for every table, two small collections of hash groups are computed and ea
 pair of groups, one from either collection, forms one table key: 2 x 6 groups give
 36 tables for a third of the hashes.
 
-Texts with equal sets are merged first.  In each table bucket every member is
-compared with two members only, which differ from table to table, so a bucket
-never turns into all its pairs.  Each text is checked against its likeliest partner,
-then against every partner that is still in another component.  A link
+Texts with equal sets are merged first.  In each table bucket every member is first
+compared with two members only, which differ from table to table: each text is checked
+against its likeliest partner, then against every partner that is still in another
+component.  Large buckets that still hold several components are then compared with
+their central member, which joins copies edited independently of each other.  At last
+every two texts that share a bucket but no component are compared, first by sketches of
+1,024 bits.  A group that hangs together is so joined before its pairs are formed; only
+texts that meet, look alike and are not linked cost a check for each pair.  A link
 counts only if the full sets reach the wanted similarity.
 """
 
@@ -31,8 +35,11 @@ GROUPS = 6
 HASHES_PER_GROUP = 2
 N_HASHES = 2 * GROUPS * HASHES_PER_GROUP
 MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, N_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SMALL_BUCKET = 32
+SKETCH_BITS = 1024
 ROW_SHIFT = np.uint64(54)
 ELEMENT = np.uint64(2**54 - 1)
+SKETCH_MULTIPLIERS = np.random.default_rng(8).integers(1, 2**63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(words: Words, size: int) -> np.ndarray:
@@ -76,6 +83,22 @@ def signatures(size: int):
     return run
 
 
+def sketches(size: int):
+    """Task function: one bit of each of 1,024 further minimum hashes, packed into 16 integers a text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in slices(batch["text"]):
+                keys = shingle_sets(words_of(batch["text"][low:high], fold_case=True), size)
+                first = np.searchsorted(keys, np.arange(high - low, dtype=np.uint64) << ROW_SHIFT)
+                items = mixed(keys & ELEMENT)
+                bits = np.stack([mixed(np.minimum.reduceat(items * m, first)) & np.uint64(1) for m in SKETCH_MULTIPLIERS], 1)
+                packed = np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+                ends = np.arange(high - low + 1, dtype=np.int32) * (SKETCH_BITS // 64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"][low:high], pa.ListArray.from_arrays(ends, packed.ravel())], ["id", "sketch"])
+    return run
+
+
 def packed_sets(size: int):
     """Task function: each text's full shingle set as one binary value."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,23 +139,101 @@ def table_keys() -> F.Column:
                      for i in range(GROUPS) for j in range(GROUPS)])
 
 
-def candidate_pairs(distinct: DataFrame, percent: int) -> DataFrame:
-    """``(id, other, agreement)``: partners met in a table whose signatures agree well enough.
+def enough_agreement(percent: int) -> int:
+    """Fewest equal minimum hashes of a pair worth checking: 4.5 standard deviations under the wanted similarity."""
+    share = percent / 100
+    return math.floor(N_HASHES * share - 4.5 * math.sqrt(N_HASHES * share * (1 - share)))
 
-    The bound on agreement lies 4.5 standard deviations under the wanted similarity.
-    """
-    rows = distinct.select("id", F.explode(table_keys()).alias("key"))
+
+def equal_hashes(a: str, b: str) -> F.Column:
+    """How many minimum hashes two signature columns have in common."""
+    return sum((F.col(a)[i] == F.col(b)[i]).cast("int") for i in range(N_HASHES))
+
+
+def bucket_ends(rows: DataFrame, *more: F.Column) -> DataFrame:
+    """The two members of each bucket that all others meet first, as ``low`` and ``high``."""
     order = F.col("id").bitwiseXOR(F.shiftrightunsigned("key", 1))
-    buckets = rows.groupBy("key").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low < high")
-    met = rows.join(buckets, "key").select("id", F.explode(F.array(
-        F.col("low").bitwiseXOR(F.shiftrightunsigned("key", 1)),
-        F.col("high").bitwiseXOR(F.shiftrightunsigned("key", 1)))).alias("other")).where("id <> other").distinct()
-    share = percent / 100
-    enough = math.floor(N_HASHES * share - 4.5 * math.sqrt(N_HASHES * share * (1 - share)))
+    return rows.groupBy("key").agg(F.min(order).alias("low"), F.max(order).alias("high"), *more).where("low < high") \
+        .withColumns({end: F.col(end).bitwiseXOR(F.shiftrightunsigned("key", 1)) for end in ("low", "high")})
+
+
+def candidate_pairs(distinct: DataFrame, percent: int) -> DataFrame:
+    """``(id, other, agreement)``: texts and their buckets' two ends whose signatures agree well enough."""
+    rows = distinct.select("id", F.explode(table_keys()).alias("key"))
+    met = rows.join(bucket_ends(rows), "key").select("id", F.explode(F.array("low", "high")).alias("other")) \
+        .where("id <> other").distinct()
     theirs = distinct.select(F.col("id").alias("other"), F.col("least").alias("least_other"))
-    agreement = sum((F.col("least")[i] == F.col("least_other")[i]).cast("int") for i in range(N_HASHES))
-    return met.join(distinct, "id").join(theirs, "other").select("id", "other", agreement.alias("agreement")) \
-        .where(F.col("agreement") >= enough)
+    return met.join(distinct, "id").join(theirs, "other") \
+        .select("id", "other", equal_hashes("least", "least_other").alias("agreement")) \
+        .where(F.col("agreement") >= enough_agreement(percent))
+
+
+def with_component(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Add each text's component; a text without links is its own."""
+    side = small_side(known, F.lit(32)).select(F.col("node").alias("id"), "component")
+    return rows.join(side, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def still_mixed(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, with the bucket's number of members."""
+    buckets = members.groupBy("key").agg(F.min("component").alias("c1"), F.max("component").alias("c2"),
+                                         F.count("*").alias("n")).where("c1 < c2").select("key", "n")
+    return members.join(buckets, "key")
+
+
+def unmet_members(distinct: DataFrame, known: DataFrame) -> DataFrame:
+    """``(key, id)`` of buckets with several components, without the two ends that all others have met."""
+    rows = with_component(distinct, known).select("id", "component", F.explode(table_keys()).alias("key"))
+    buckets = bucket_ends(rows, F.count("*").alias("n"), F.min("component").alias("c1"), F.max("component").alias("c2")) \
+        .where("n > 3 and c1 < c2").select("key", "low", "high")
+    return rows.join(buckets, "key").where("id <> low and id <> high").select("key", "id")
+
+
+def differing_bits() -> F.Column:
+    """In how many bits the columns ``sketch`` and ``sketch_other`` differ."""
+    return sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_other")[i])) for i in range(SKETCH_BITS // 64))
+
+
+def central_members(members: DataFrame) -> DataFrame:
+    """``(key, other)``: the member of each bucket whose sketch is nearest to about eight random members'."""
+    some = members.where(F.pmod(F.xxhash64("key", "id"), F.col("n")) < 8).select("key", F.col("sketch").alias("sketch_other"))
+    return members.join(some, "key").groupBy("key", "id").agg(F.sum(differing_bits()).alias("bits")) \
+        .groupBy("key").agg(F.min(F.struct("bits", "id")).alias("nearest")).select("key", F.col("nearest.id").alias("other"))
+
+
+def alike(percent: int) -> F.Column:
+    """Whether two sketches differ in few enough bits: up to 4.5 standard deviations over the wanted similarity's."""
+    share = (1 - percent / 100) / 2
+    most = math.ceil(SKETCH_BITS * share + 4.5 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+    return differing_bits() <= most
+
+
+def join_rest(texts: DataFrame, distinct: DataFrame, known: DataFrame, size: int, percent: int) -> DataFrame:
+    """Components after every two texts that share a bucket are in one component or have been checked."""
+    unmet = stored(unmet_members(distinct, known), "unmet-members")
+    if unmet.isEmpty():
+        return known
+    ids = stored(unmet.select("id").distinct(), "unmet-ids")
+    sketched = stored(texts.join(small_side(ids, F.lit(16)), "id").repartition("id")
+                      .mapInArrow(sketches(size), "id long, sketch array<long>"), "sketches")
+    sketched = small_side(sketched, F.lit(16 + SKETCH_BITS // 8))
+
+    large = still_mixed(with_component(unmet, known)).where(F.col("n") > SMALL_BUCKET)
+    centres = stored(central_members(large.join(sketched, "id")), "central-members")
+    pairs = large.join(centres, "key").where("id <> other").select("id", "other").distinct()
+    known = joined(known, verified(texts, stored(pairs, "central-pairs"), size, percent))
+
+    members = stored(still_mixed(with_component(unmet, known)), "mixed-buckets").join(sketched, "id")
+    others = members.select("key", *[F.col(c).alias(f"{c}_other") for c in ("id", "component", "sketch")])
+    pairs = members.join(others, "key").where("id > id_other and component <> component_other").where(alike(percent)) \
+        .select("id", F.col("id_other").alias("other")).distinct()
+    return joined(known, verified(texts, stored(pairs, "pairs-apart"), size, percent))
+
+
+def joined(known: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links."""
+    edges = known.select(F.col("node").alias("id"), F.col("component").alias("other")).unionByName(links)
+    return stored(connected_components(edges, "id", "other"), "components")
 
 
 def verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -175,9 +276,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         .join(side.select(F.col("node").alias("other"), F.col("component").alias("c2")), "other", "left") \
         .where("coalesce(c1, id) <> coalesce(c2, other)") \
         .select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct()
-    more = verified(texts, stored(apart, "pairs-apart"), shingle_words, percent)
-    joined = known.select(F.col("node").alias("id"), F.col("component").alias("other")).unionByName(more)
-    final = stored(connected_components(joined, "id", "other"), "components")
+    apart = stored(apart, "pairs-apart")
+    known = joined(known, verified(texts, apart, shingle_words, percent))
+    final = join_rest(texts, distinct, known, shingle_words, percent)
 
     members = groups.join(small_side(final, F.lit(32)), F.col("first") == F.col("node"), "left") \
         .select(*same_set, F.coalesce("component", "first").alias("component"))

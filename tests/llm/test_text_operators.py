@@ -78,6 +78,26 @@ def test_near_duplicates_match_brute_force(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def edited_copies(n_copies: int, n_words: int, n_edits: int) -> dict[int, str]:
+    """A made-up text, and copies in each of which other words were replaced."""
+    rng = random.Random(9)
+    original = [f"word{i}" for i in range(n_words)]
+    texts = {0: " ".join(original)}
+    for i in range(1, n_copies + 1):
+        copy = list(original)
+        for k in rng.sample(range(n_words), n_edits):
+            copy[k] = f"edit{i}x{k}"
+        texts[i] = " ".join(copy)
+    return texts
+
+
+def test_copies_edited_independently_form_one_group(spark):
+    # Six of 300 words changed: copies are about 89% like the original and 79% like each other.
+    copies = spark.createDataFrame([(500 if i == 0 else i + (i >= 500), t) for i, t in edited_copies(1000, 300, 6).items()],
+                                   "doc_id long, text string")
+    assert {r.component_id for r in near_duplicates(copies, 3, 85).select("component_id").distinct().collect()} == {1}
+
+
 def test_token_file_and_packing_return_every_id(spark, docs, empty, tmp_dir):
     from tokenizers import Tokenizer
 
