@@ -25,28 +25,6 @@ class GateError(RuntimeError):
 
 # --------------------------------------------------------------------------- counts and gates
 
-def file_counts(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Total and valid rows of each file name's delivery in force, with its file month.
-
-    Trips are reduced to one row per delivery by a partial aggregate; the
-    (small) resolved listing is the broadcast side of a right outer join, so
-    a file without rows shows 0 and 0.
-    """
-    from fareloom.sources.landing import latest_delivery_ids
-
-    per_delivery = trips.groupBy("delivery_id").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(is_valid_trip()).alias("valid_rows"),
-    )
-    listing = latest_delivery_ids(deliveries).select(
-        "delivery_id", "file_name", file_month("file_name").alias("partition_date"))
-    joined = per_delivery.join(bounded_broadcast(listing), "delivery_id", "right")
-    return joined.select(
-        "delivery_id", "file_name", "partition_date",
-        F.coalesce("total_rows", F.lit(0)).cast("bigint").alias("total_rows"),
-        F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows"))
-
-
 def month_counts(trips: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Total and valid current rows per file month that has a delivery in force.
 

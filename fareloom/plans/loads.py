@@ -29,9 +29,6 @@ from fareloom.sources.landing import current_trips
 from fareloom.sources.parquet import export_file, read_declared, recompress
 from fareloom.sources.tables import read_table, read_tables, table_path
 
-FIRST_MONTH, LAST_MONTH = "2025-07-01", "2026-06-01"
-"""The file months a multi-month job covers when none are given."""
-
 
 def _warehouse(spark: SparkSession, warehouse: str | None, name: str) -> Warehouse:
     return Warehouse(spark, warehouse or fresh_work_dir(spark, name)).create_layers()
@@ -235,10 +232,18 @@ def refresh_month(spark: SparkSession, tables_dir: str, month=DEFAULT_MONTH,
     return _mart_rows(wh, [month])
 
 
-def backfill_months(spark: SparkSession, tables_dir: str, first=FIRST_MONTH, last=LAST_MONTH,
+def month_range(deliveries: DataFrame, first=None, last=None) -> tuple:
+    """``first`` and ``last``, by default the earliest and latest file month of the landing listing."""
+    months = listed_months(deliveries) if first is None or last is None else []
+    today = dt.date.today()
+    return first or min(months, default=today), last or max(months, default=today)
+
+
+def backfill_months(spark: SparkSession, tables_dir: str, first=None, last=None,
                     warehouse: str | None = None, run_id: str | None = None) -> DataFrame:
-    """Load a range of file months in one job, with per-month gates; return their mart rows."""
+    """Load a range of file months, all listed ones by default, with per-month gates; return their mart rows."""
     wh, t = _seeded(spark, tables_dir, warehouse, "backfill")
+    first, last = month_range(t.deliveries, first, last)
     monthly.backfill(wh, t.trips, t.deliveries, first, last, run_id=run_id)
     return _mart_rows(wh, months_between_inclusive(first, last))
 
@@ -259,13 +264,9 @@ def sorted_mart_write(spark: SparkSession, tables_dir: str, warehouse: str | Non
     wh, t = _seeded(spark, tables_dir, warehouse, "mart")
     cur = current_trips(t.trips, t.deliveries)
     from fareloom.operators.mart import build_mart, with_mart_load_time
-    from fareloom.schemas import MART_KEYS
 
     mart = with_mart_load_time(build_mart(cur, wh.read(VENDORS), wh.read(PAYMENTS)))
-    stored = mart.withColumn("pickup_month", F.trunc("pickup_date", "MM"))
-    (stored.repartition("partition_date", "pickup_month")
-     .sortWithinPartitions("partition_date", "pickup_month", *MART_KEYS)
-     .write.mode("overwrite").partitionBy("partition_date", "pickup_month").parquet(wh.path(MART)))
+    wh.replace_partitions(MART, mart.withColumn("pickup_month", F.trunc("pickup_date", "MM")))
     return wh.read(MART).select(*MART_COLUMNS, "pickup_month")
 
 

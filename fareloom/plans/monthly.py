@@ -9,7 +9,7 @@ an audit row per load::
     build_mart_month   join lookups, aggregate, replace the mart month
 
 Each step replaces whole partitions, so any step can be rerun and a rerun
-equals one run (audit rows aside).  Steps collect only per-month counts.
+equals one run (audit rows aside).  Whole runs write a month aside and show it once it is complete.  Steps collect only per-month counts.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from fareloom.functions.months import file_month, months_between_inclusive, norm
 from fareloom.functions.predicates import is_valid_trip
 from fareloom.operators.mart import build_mart, with_mart_load_time
 from fareloom.operators.transforms import cast_timestamps, conform_typed, load_time
-from fareloom.plans.checks import GateError, file_counts, require_rows
+from fareloom.plans.checks import GateError, month_counts, require_rows
 from fareloom.plans.warehouse import (FACT, LOAD_LOG, MART, PAYMENTS, STAGING, VENDORS,
                                       Warehouse, rebalanced)
 from fareloom.sources.landing import current_trips
@@ -113,21 +113,24 @@ def audit_rows(spark: SparkSession, dag_id: str, run_id: str, counts: list[tuple
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
-def promote_month(wh: Warehouse, month, dag_id: str = "monthly_load", run_id: str | None = None,
-                  at: dt.datetime | None = None) -> int:
-    """Copy the staging month into the fact unchanged, with one load time, and audit it.
+def copy_to_fact(wh: Warehouse, month, at: dt.datetime | None = None) -> int:
+    """Copy the staging month into the fact unchanged, with one load time; return its stored rows.
 
-    The fact month is defined if missing, then overwritten whole, so a rerun
-    gives the same rows.  The logged count is this month's stored rows,
-    which Parquet answers from the file footers without reading the data.
+    The fact month is defined if missing, then overwritten whole, so a rerun gives the same rows.  Parquet
+    answers the count from the file footers without reading the data.
     """
     m = normalise_month(month)
     wh.ensure_partition(FACT, m)
     rows = wh.read_month(STAGING, m).withColumn("load_date", F.lit(load_time(at)).cast("timestamp"))
     wh.replace_month(FACT, rows, m)
-    n = wh.read_month(FACT, m).count()
-    wh.append(LOAD_LOG, audit_rows(wh.spark, dag_id, run_id or uuid.uuid4().hex,
-                                   [(month_file_name(m), n)], at))
+    return wh.read_month(FACT, m).count()
+
+
+def promote_month(wh: Warehouse, month, dag_id: str = "monthly_load", run_id: str | None = None,
+                  at: dt.datetime | None = None) -> int:
+    """Copy the staging month into the fact and append an audit row with this month's stored rows."""
+    n = copy_to_fact(wh, month, at)
+    wh.append(LOAD_LOG, audit_rows(wh.spark, dag_id, run_id or uuid.uuid4().hex, [(month_file_name(month), n)], at))
     return n
 
 
@@ -169,13 +172,19 @@ def replace_mart_month(wh: Warehouse, mart_rows: DataFrame, month, at: dt.dateti
 
 def refresh_month(wh: Warehouse, trips: DataFrame, deliveries: DataFrame, month,
                   run_id: str | None = None, at: dt.datetime | None = None) -> dict:
-    """One month from raw files to mart rows and an audit row; a failed gate stops the rest."""
+    """One month from raw files to mart rows and an audit row; a failed gate stops the rest.
+
+    Staging, fact and mart change together once all three are written; until then readers see the old month.
+    """
     m = normalise_month(month)
-    run_id = run_id or uuid.uuid4().hex
     stats = recompress_month(trips, deliveries, m, wh.clean_file(m))
-    stage_month(wh, current_trips(trips, deliveries, month=m), m)
-    stats["fact_rows"] = promote_month(wh, m, run_id=run_id, at=at)
-    build_mart_month(wh, m, at)
+    aside = wh.begin_load([m])
+    stage_month(aside, current_trips(trips, deliveries, month=m), m)
+    stats["fact_rows"] = copy_to_fact(aside, m, at)
+    build_mart_month(aside, m, at)
+    aside.publish()
+    wh.append(LOAD_LOG, audit_rows(wh.spark, "monthly_load", run_id or uuid.uuid4().hex,
+                                   [(month_file_name(m), stats["fact_rows"])], at))
     return stats
 
 
@@ -187,48 +196,30 @@ def backfill(wh: Warehouse, trips: DataFrame, deliveries: DataFrame, first, last
 
     One aggregate gives every month's total and valid counts; months without a
     valid row are reported and keep what they had, as when refreshed alone.  The
-    remaining months are written by one job per table, each replacing exactly its
-    months' partitions.  A month counts as done once its
-    audit row is written, after its mart partition: a restart with the same
-    ``dag_id``/``run_id`` skips done months and reloads any month cut short
-    in full.  ``batch_months`` bounds how many months one job carries.
+    remaining months are written aside by one job per table and then shown, each month in all
+    tables at once, so a run that stops anywhere leaves no month half loaded.  A month counts as done
+    once its audit row is written, right after it is shown: a restart with the same
+    ``dag_id``/``run_id`` skips done months and reloads any other in full.
+    ``batch_months`` bounds how many months one job carries.
     """
-    spark = wh.spark
     run_id = run_id or uuid.uuid4().hex
-    months = months_between_inclusive(first, last)
     done = completed_months(wh, dag_id, run_id)
-    todo = [m for m in months if m not in done]
+    todo = [m for m in months_between_inclusive(first, last) if m not in done]
     if not todo:
         return []
-    in_range = F.col("partition_date").isin([F.lit(m) for m in todo])
-    # One pass over the trips: rows per file in force (one small row per file).
-    files = file_counts(trips, deliveries).where(in_range).collect()
-    by_month: dict = {}
-    for r in files:
-        agg = by_month.setdefault(r["partition_date"], {"partition_date": r["partition_date"],
-                                                        "total_rows": 0, "valid_rows": 0,
-                                                        "files": set()})
-        agg["total_rows"] += r["total_rows"]
-        agg["valid_rows"] += r["valid_rows"]
-        if r["valid_rows"] > 0:
-            agg["files"].add(r["file_name"])
-    for agg in by_month.values():
-        agg["passed"] = agg["valid_rows"] > 0
-    stats = [{k: v for k, v in agg.items() if k != "files"} for agg in by_month.values()]
-    failed = sorted(m for m, r in by_month.items() if not r["passed"])
-    for m in failed:
+    counts = month_counts(trips, deliveries).where(F.col("partition_date").isin([F.lit(m) for m in todo])).collect()
+    stats = {r["partition_date"]: r.asDict() | {"passed": r["valid_rows"] > 0} for r in counts}
+    load = [m for m in todo if m in stats and stats[m]["passed"]]
+    for m in sorted(stats.keys() - set(load)):
         log.error("backfill: month %s has no valid row; not loaded", m)
-    load = [m for m in todo if m in by_month and m not in failed]
     step = batch_months or max(len(load), 1)
-    seed_vendors, seed_payments = wh.read(VENDORS), wh.read(PAYMENTS)
-    for i in range(0, len(load), step):
-        batch = load[i:i + step]
-        _load_batch(wh, trips, deliveries, batch, by_month, seed_vendors, seed_payments, at)
-        counts = [(month_file_name(m), int(by_month[m]["valid_rows"])) for m in batch]
-        wh.append(LOAD_LOG, audit_rows(spark, dag_id, run_id, counts, at))
+    for batch in (load[i:i + step] for i in range(0, len(load), step)):
+        _load_batch(wh, trips, deliveries, batch, at)
+        loaded = [(month_file_name(m), int(stats[m]["valid_rows"])) for m in batch]
+        wh.append(LOAD_LOG, audit_rows(wh.spark, dag_id, run_id, loaded, at))
         if on_batch_done is not None:
             on_batch_done(batch)
-    return stats
+    return list(stats.values())
 
 
 def completed_months(wh: Warehouse, dag_id: str, run_id: str) -> set[dt.date]:
@@ -238,71 +229,18 @@ def completed_months(wh: Warehouse, dag_id: str, run_id: str) -> set[dt.date]:
     return {r["m"] for r in rows if r["m"] is not None}
 
 
-def _load_batch(wh: Warehouse, trips, deliveries, batch, by_month, vendors, payments, at) -> None:
-    in_batch = F.col("partition_date").isin([F.lit(m) for m in batch])
+def _load_batch(wh: Warehouse, trips: DataFrame, deliveries: DataFrame, months: list[dt.date], at) -> None:
+    """Write the months' staging, fact and mart aside, one job each, then show them."""
+    aside = wh.begin_load(months)
+    in_batch = F.col("partition_date").isin([F.lit(m) for m in months])
     current = current_trips(trips, deliveries).where(in_batch & is_valid_trip())
     staged = conform_typed(current, keep=["source_file", "partition_date"]).withColumn(
         "load_date", F.lit(None).cast("timestamp"))
-    # Staging: one job, only the batch's (month, file) partitions replaced;
-    # files of these months that no longer have valid rows are emptied after.
-    present = {(m, f) for m in batch for f in by_month[m]["files"]}
-    (rebalanced(staged, ["partition_date", "source_file"]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("partition_date", "source_file").parquet(wh.path(STAGING)))
-    # Fact: the batch's staging months with one load time; whole months replaced.
-    fact = wh.read(STAGING).where(in_batch).withColumn(
-        "load_date", F.lit(load_time(at)).cast("timestamp"))
-    for m in batch:
-        wh.ensure_partition(FACT, m)
-    (fact.select(*wh.read(FACT).columns).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("partition_date", "source_file").parquet(wh.path(FACT)))
-    _drop_stale_files(wh, STAGING, batch, present)
-    _drop_stale_files(wh, FACT, batch, present)
-    # Mart: one aggregate over the batch's fact months, stored (it is small) so
-    # its (file month, pickup month) partitions are known before writing.
-    from fareloom.operators.enrich import materialize
-    from fareloom.schemas import MART_KEYS
-
-    mart = mart_from_fact(wh.read(FACT).where(in_batch), vendors, payments)
-    stored = materialize(with_mart_load_time(mart, at)
-                         .withColumn("pickup_month", F.trunc("pickup_date", "MM")))
-    ordered = stored.repartition("partition_date", "pickup_month").sortWithinPartitions(
-        "partition_date", "pickup_month", *MART_KEYS)
-    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("partition_date", "pickup_month").parquet(wh.path(MART)))
-    _drop_stale_pickup_months(wh, batch, stored)
-
-
-def _drop_stale_pickup_months(wh: Warehouse, batch, stored: DataFrame) -> None:
-    """Empty the pickup-month folders of the batch's months that the new mart no longer has."""
-    import datetime as _dt
-
-    from fareloom.sources import fs
-
-    present = {(r["partition_date"], r["pickup_month"])
-               for r in stored.select("partition_date", "pickup_month").distinct().collect()}
-    empty = stored.limit(0).drop("partition_date", "pickup_month")
-    for m in batch:
-        for name in fs.list_names(wh.spark, wh.month_path(MART, m)):
-            if name.startswith("pickup_month="):
-                pm = _dt.date.fromisoformat(name.split("=", 1)[1])
-                if (m, pm) not in present:
-                    empty.write.mode("overwrite").parquet(f"{wh.month_path(MART, m)}/{name}")
-
-
-def _drop_stale_files(wh: Warehouse, table: str, batch, present: set) -> None:
-    """Empty the file partitions of the batch's months that the new load no longer has."""
-    from urllib.parse import unquote
-
-    from fareloom.sources import fs
-
-    for m in batch:
-        for name in fs.list_names(wh.spark, wh.month_path(table, m)):
-            if name.startswith("source_file="):
-                f = unquote(name.split("=", 1)[1])
-                if (m, f) not in present:
-                    wh.clear_file(table, m, f)
+    aside.write_load(STAGING, rebalanced(staged, ["partition_date", "source_file"]))
+    aside.write_load(FACT, aside.read(STAGING).where(in_batch).withColumn("load_date", F.lit(load_time(at)).cast("timestamp")))
+    mart = mart_from_fact(aside.read(FACT).where(in_batch), wh.read(VENDORS), wh.read(PAYMENTS))
+    aside.write_load(MART, with_mart_load_time(mart, at).withColumn("pickup_month", F.trunc("pickup_date", "MM")))
+    aside.publish()
 
 
 def apply_deliveries(wh: Warehouse, trips: DataFrame, listing: DataFrame,
@@ -316,7 +254,7 @@ def apply_deliveries(wh: Warehouse, trips: DataFrame, listing: DataFrame,
     one job; a latest delivery without valid rows empties its file.  One audit
     row is appended per applied delivery.
     """
-    from fareloom.operators.enrich import bounded_broadcast
+    from fareloom.operators.enrich import bounded_broadcast, materialize
     from fareloom.sources.landing import current_deliveries
 
     run_id = run_id or uuid.uuid4().hex
@@ -325,10 +263,10 @@ def apply_deliveries(wh: Warehouse, trips: DataFrame, listing: DataFrame,
     rows = trips.join(bounded_broadcast(latest), "delivery_id").where(is_valid_trip())
     fact = conform_typed(rows, keep=[F.col("file_name").alias("source_file"), "partition_date"]) \
         .withColumn("load_date", F.lit(load_time(at)).cast("timestamp"))
-    wh.replace_files(FACT, fact)
+    wh.replace_partitions(FACT, fact)
     per_delivery = trips.groupBy("delivery_id").agg(F.count_if(is_valid_trip()).alias("n"))
-    with_counts = listing.select("delivery_id", "file_name", "delivered_at").join(
-        per_delivery, "delivery_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    with_counts = materialize(listing.select("delivery_id", "file_name", "delivered_at").join(
+        per_delivery, "delivery_id", "left").withColumn("n", F.coalesce("n", F.lit(0))))
     emptied = latest.join(with_counts.select("delivery_id", "n"), "delivery_id") \
         .where(F.col("n") == 0).select("partition_date", "file_name").collect()
     for r in emptied:

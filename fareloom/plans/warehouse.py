@@ -2,14 +2,21 @@
 
 Layout under one root (any Hadoop URI)::
 
-    staging/partition_date=YYYY-MM-01/source_file=F/  valid rows of a file month, load_date NULL
-    fact/partition_date=YYYY-MM-01/source_file=F/     promoted rows, one load time per write
-    mart/partition_date=YYYY-MM-01/pickup_month=YYYY-MM-01/   daily revenue rows, sorted
+    staging/load=L/partition_date=YYYY-MM-01/source_file=F/  valid rows of a file month, load_date NULL
+    fact/load=L/partition_date=YYYY-MM-01/source_file=F/     promoted rows, one load time per write
+    mart/load=L/partition_date=YYYY-MM-01/pickup_month=YYYY-MM-01/   daily revenue rows, sorted
+    live/YYYY-MM-01_NUMBER_L                        empty files: the last one of a month names its load
     load_log/                                       append-only audit rows
     dim_vendor/, dim_payment_type/                  lookup tables, replaced on reseed
     clean/tripdata_YYYY-MM.parquet                  one published Snappy file per month
 
-A month is replaced with a *static* partition overwrite: the month's folder
+Whole runs write a month's three tables into the folders of a new load, where no
+reader looks, and then create one empty file that makes this the month's load in all three
+tables at once (:meth:`Warehouse.begin_load`, :meth:`Warehouse.publish`).  A run that stops anywhere
+leaves each month wholly old or wholly new.  Folders of replaced loads stay for queries still reading them;
+:meth:`Warehouse.replaced_loads` lists those that storage rules may remove.
+
+A single step replaces a month in place with a *static* partition overwrite: the month's folder
 is rewritten whole, so an empty frame clears it and other months are never
 read or touched.  The mart sits under the file month, with the pickup month
 below it, so stray pickups from another month stay with the load that brought
@@ -23,8 +30,9 @@ mix many files, ask AQE to rebalance them.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +43,8 @@ from fareloom.sources import fs
 
 STAGING, FACT, MART, LOAD_LOG = "staging", "fact", "mart", "load_log"
 VENDORS, PAYMENTS, CLEAN = "dim_vendor", "dim_payment_type", "clean"
+LIVE, FIRST_LOAD = "live", "first"
+"""The folder of marker files, and the load of months that have none."""
 
 SCHEMAS: dict[str, T.StructType] = {
     STAGING: STAGING_SCHEMA, FACT: FACT_SCHEMA, MART: STORED_MART_SCHEMA,
@@ -62,9 +72,10 @@ class PartitionMissing(KeyError):
 class Warehouse:
     """Tables of one load under ``root``; every method takes or returns DataFrames."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, aside: dict[dt.date, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.aside = aside or {}
 
     # ---------------------------------------------------------------- paths
 
@@ -72,16 +83,61 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def month_path(self, table: str, month) -> str:
-        return f"{self.path(table)}/partition_date={normalise_month(month).isoformat()}"
+        m = normalise_month(month)
+        return f"{self.path(table)}/load={self.live_loads().get(m, FIRST_LOAD)}/partition_date={m.isoformat()}"
 
     def clean_file(self, month) -> str:
         return f"{self.path(CLEAN)}/tripdata_{normalise_month(month):%Y-%m}.parquet"
 
+    # ---------------------------------------------------------------- loads
+
+    def live_loads(self) -> dict[dt.date, str]:
+        """The load that each month's rows are read from; months without an entry have the first one."""
+        markers = [n.split("_") for n in sorted(fs.list_names(self.spark, self.path(LIVE)))]
+        return {dt.date.fromisoformat(m): load for m, _, load in markers} | self.aside
+
+    def live_load(self) -> Column:
+        """The load that a row's month is read from, for partition filters and writes."""
+        pairs = [F.lit(x) for pair in self.live_loads().items() for x in pair]
+        found = F.try_element_at(F.create_map(*pairs), F.col("partition_date")) if pairs else F.lit(None)
+        return F.coalesce(found, F.lit(FIRST_LOAD))
+
+    def begin_load(self, months) -> "Warehouse":
+        """This warehouse with ``months`` empty and written aside; others see them after ``publish``."""
+        load = f"l{uuid.uuid4().hex[:12]}"
+        return Warehouse(self.spark, self.root, {normalise_month(m): load for m in months})
+
+    def publish(self) -> None:
+        """Show the months written aside to everyone, each in all tables by creating one empty file."""
+        for month, load in sorted(self.aside.items()):
+            last = max((int(n.split("_")[1]) for n in fs.list_names(self.spark, self.path(LIVE))
+                        if n.startswith(month.isoformat())), default=0)
+            fs.create_empty(self.spark, f"{self.path(LIVE)}/{month.isoformat()}_{last + 1:08d}_{load}")
+
+    def write_load(self, table: str, rows: DataFrame) -> None:
+        """Write all rows that the months written aside have in one table, in one job."""
+        (load,) = set(self.aside.values())
+        data = rows.select(*SCHEMAS[table].fieldNames())
+        if table == MART:
+            data = data.repartition(*PARTITIONS[MART]).sortWithinPartitions(*PARTITIONS[MART], *MART_KEYS)
+        data.write.partitionBy(*PARTITIONS[table]).parquet(f"{self.path(table)}/load={load}")
+
+    def replaced_loads(self) -> list[str]:
+        """Month folders that no reader looks at any more: replaced, or left by a run that stopped."""
+        live, found = self.live_loads(), []
+        for table in PARTITIONS:
+            for load in fs.list_names(self.spark, self.path(table)):
+                for name in fs.list_names(self.spark, f"{self.path(table)}/{load}"):
+                    if name.startswith("partition_date=") \
+                            and live.get(dt.date.fromisoformat(name.split("=", 1)[1]), FIRST_LOAD) != load.split("=", 1)[-1]:
+                        found.append(f"{self.path(table)}/{load}/{name}")
+        return found
+
     # ---------------------------------------------------------------- layers
 
     def create_layers(self) -> "Warehouse":
         """Create every table folder that does not exist yet; existing data stays."""
-        for table in [STAGING, FACT, MART, LOAD_LOG, VENDORS, PAYMENTS, CLEAN]:
+        for table in [STAGING, FACT, MART, LOAD_LOG, VENDORS, PAYMENTS, CLEAN, LIVE]:
             fs.mkdirs(self.spark, self.path(table))
         return self
 
@@ -92,7 +148,11 @@ class Warehouse:
                  if not n.startswith(("_", "."))]
         if not names:
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.path(table))
+        if table in PARTITIONS:
+            stored = self.spark.read.schema(T.StructType([*schema, T.StructField("load", T.StringType())]))
+            df = stored.parquet(self.path(table)).where(F.col("load") == self.live_load())
+        else:
+            df = self.spark.read.schema(schema).parquet(self.path(table))
         return df.select(*schema.fieldNames())
 
     def read_month(self, table: str, month) -> DataFrame:
@@ -101,11 +161,10 @@ class Warehouse:
 
     def partitions(self, table: str) -> list[dt.date]:
         """The months a partitioned table defines, empty ones included."""
-        out = []
-        for n in fs.list_names(self.spark, self.path(table)):
-            if n.startswith("partition_date="):
-                out.append(dt.date.fromisoformat(n.split("=", 1)[1]))
-        return sorted(out)
+        live = self.live_loads()
+        found = [(load, dt.date.fromisoformat(n.split("=", 1)[1])) for load in {FIRST_LOAD, *live.values()}
+                 for n in fs.list_names(self.spark, f"{self.path(table)}/load={load}") if n.startswith("partition_date=")]
+        return sorted(m for load, m in found if live.get(m, FIRST_LOAD) == load)
 
     def has_partition(self, table: str, month) -> bool:
         return fs.exists(self.spark, self.month_path(table, month))
@@ -137,11 +196,24 @@ class Warehouse:
             writer = writer.partitionBy(*sub)
         writer.parquet(self.month_path(table, month))
 
-    def replace_files(self, table: str, rows: DataFrame) -> None:
-        """Overwrite only the (month, source file) partitions that ``rows`` holds."""
-        data = rebalanced(rows.select(*SCHEMAS[table].fieldNames()), PARTITIONS[table])
+    def replace_partitions(self, table: str, rows: DataFrame) -> None:
+        """Overwrite only the partitions that ``rows`` holds: (month, source file), or (month, pickup month) of the mart."""
+        data = rows.select(*SCHEMAS[table].fieldNames()).withColumn("load", self.live_load())
+        keys = ["load", *PARTITIONS[table]]
+        if table == MART:
+            data = data.repartition(*keys).sortWithinPartitions(*keys, *MART_KEYS)
+        else:
+            data = rebalanced(data, keys)
         (data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS[table]).parquet(self.path(table)))
+         .partitionBy(*keys).parquet(self.path(table)))
+
+    def replace_files(self, table: str, rows: DataFrame, files: list[tuple]) -> None:
+        """Replace the rows of ``files``, pairs of month and name, with ``rows``; files without rows there are emptied."""
+        self.replace_partitions(table, rows)
+        present = {(r[0], r[1]) for r in rows.select("partition_date", "source_file").distinct().collect()}
+        for month, name in files:
+            if (month, name) not in present:
+                self.clear_file(table, month, name)
 
     def clear_file(self, table: str, month, source_file: str) -> None:
         """Empty one source file's partition of a month (a delivery with no valid rows)."""

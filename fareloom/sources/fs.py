@@ -59,6 +59,12 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     f.fs.mkdirs(f.p(path))
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step; an existing one is an error."""
+    f = _FS(spark, path)
+    f.fs.create(f.p(path), False).close()
+
+
 def replace(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` onto ``dst``, replacing an existing file in one rename.
 

@@ -154,3 +154,80 @@ def test_backfill_reports_an_empty_month_and_leaves_it_as_it_was(spark, tmp_dir)
     assert {r["partition_date"].month: r["passed"] for r in stats} == {1: False, 2: True}
     assert sorted(r["total_amount"] for r in wh.read(FACT).collect()) == [20.0, 30.0]
     assert wh.read(LOAD_LOG).where("run_id = 'second'").count() == 1
+
+
+class Stopped(RuntimeError):
+    """Stands for a driver that ends right after a write."""
+
+
+def stop_after(monkeypatch, writes: int) -> None:
+    """Let this many writes through, counting Parquet tables and marker files, then fail at the end of the last."""
+    from pyspark.sql import readwriter
+
+    from fareloom.sources import fs
+
+    done = []
+
+    def counted(write):
+        def run(*args, **kwargs):
+            write(*args, **kwargs)
+            done.append(1)
+            if len(done) == writes:
+                raise Stopped
+        return run
+
+    monkeypatch.setattr(readwriter.DataFrameWriter, "parquet", counted(readwriter.DataFrameWriter.parquet))
+    monkeypatch.setattr(fs, "create_empty", counted(fs.create_empty))
+
+
+@pytest.mark.parametrize("writes", range(1, 7))
+def test_a_stop_after_any_write_leaves_whole_months(spark, tmp_dir, monkeypatch, writes):
+    wh = new_wh(spark, tmp_dir)
+    t, d, v, p = edge_case_tables(spark)
+    monthly.seed_dimensions(wh, v, p)
+    monthly.backfill(wh, t, d, "2026-01", "2026-02", run_id="old", at=AT)
+
+    def month(m):
+        return [sorted(tuple(map(str, r)) for r in wh.read_month(x, m).drop("load_date", "load_timestamp").collect())
+                for x in (STAGING, FACT, MART)]
+
+    months = ["2026-01", "2026-02"]
+    old = {m: month(m) for m in months}
+    changed = t.withColumn("total_amount", F.col("total_amount") + 1).where("passenger_count is not null or VendorID <> 1")
+    with monkeypatch.context() as patch:
+        stop_after(patch, writes)
+        try:
+            monthly.backfill(wh, changed, d, "2026-01", "2026-02", run_id="new", at=AT)
+        except Stopped:
+            pass
+    stopped = {m: month(m) for m in months}
+    monthly.backfill(wh, changed, d, "2026-01", "2026-02", run_id="new", at=AT)
+    new = {m: month(m) for m in months}
+    assert all(old[m] != new[m] for m in months)
+    assert all(stopped[m] in (old[m], new[m]) for m in months)
+    assert [stopped[m] == new[m] for m in months] == [writes >= 4, writes >= 5]
+    log = wh.read(LOAD_LOG).where("run_id = 'new'").groupBy("file_name").count().collect()
+    assert sorted(r["count"] for r in log) == [1, 1]
+
+
+def test_replaced_loads_are_listed_and_others_are_not(spark, tmp_dir):
+    wh = new_wh(spark, tmp_dir)
+    t, d, v, p = edge_case_tables(spark)
+    monthly.seed_dimensions(wh, v, p)
+    monthly.refresh_month(wh, t, d, "2026-01", run_id="a", at=AT)
+    assert wh.replaced_loads() == []
+    monthly.refresh_month(wh, t, d, "2026-01", run_id="b", at=AT)
+    assert len(wh.replaced_loads()) == 3
+    assert wh.partitions(FACT) == [dt.date(2026, 1, 1)] and wh.read(FACT).count() == 3
+
+
+def test_reads_prune_to_the_live_loads(spark, tmp_dir):
+    wh = new_wh(spark, tmp_dir)
+    t, d, v, p = edge_case_tables(spark)
+    monthly.seed_dimensions(wh, v, p)
+    for run in ("a", "b"):
+        monthly.backfill(wh, t, d, "2026-01", "2026-02", run_id=run, at=AT)
+    files = wh.read_month(FACT, "2026-01").select(F.input_file_name().alias("f")).distinct().collect()
+    assert len(files) == 1
+    plan = wh.read_month(FACT, "2026-01")._jdf.queryExecution().executedPlan().toString()
+    assert "load#" in plan.split("PartitionFilters")[1].split("]")[0]
