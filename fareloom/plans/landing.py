@@ -134,6 +134,13 @@ FROM pairs p LEFT JOIN diff d ON d.target = p.delivery_id
 """
 
 
+def previous_deliveries(deliveries: DataFrame) -> DataFrame:
+    """``delivery_id`` and ``previous_id`` of every delivery that replaced another."""
+    order = Window.partitionBy("file_name").orderBy("delivered_at", "delivery_id")
+    return deliveries.select("delivery_id", F.lag("delivery_id").over(order).alias("previous_id")) \
+        .where(F.col("previous_id").isNotNull())
+
+
 def redelivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows kept, removed and added, and the revenue change, of each redelivery.
 
@@ -148,9 +155,7 @@ def redelivery_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     deliveries = read_table(spark, tables_dir, "file_deliveries")
     trips = read_table(spark, tables_dir, "taxi_trips")
-    order = Window.partitionBy("file_name").orderBy("delivered_at", "delivery_id")
-    pairs = deliveries.select("delivery_id", F.lag("delivery_id").over(order).alias("previous_id")) \
-        .where(F.col("previous_id").isNotNull())
+    pairs = previous_deliveries(deliveries)
     # Each delivery plays up to two roles: new rows of its own comparison and
     # old rows of its successor's.  One broadcast join against this small
     # role table yields both from a single scan of the trips.
