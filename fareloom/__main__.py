@@ -13,7 +13,8 @@ from __future__ import annotations
 import argparse
 import json
 
-from fareloom.plans import checks, drift, history, landing, layers, loads, marts, models, reports, scans
+from fareloom.plans import (checks, clustered, corrections, drift, history, landing, layers, loads, marts, models, overlaps,
+                            reports, scans, summaries, versions)
 from fareloom.session import build_session
 
 JOBS = {
@@ -37,6 +38,11 @@ JOBS = {
     "month_restatement_history": history.month_restatement_history,
     "peak_trips_underway": history.peak_trips_underway,
     "monthly_drift_report": drift.monthly_drift_report,
+    "trip_version_history": versions.trip_version_history,
+    "trip_corrections": corrections.trip_corrections,
+    "month_range_statistics": summaries.month_range_statistics,
+    "shared_ride_potential": overlaps.shared_ride_potential,
+    "clustered_fact_write": clustered.clustered_fact_write,
     "hourly_pickups_by_zone": reports.hourly_pickups_by_zone,
     "od_matrix_monthly": reports.od_matrix_monthly,
     "revenue_rollup_cube": reports.revenue_rollup_cube,
