@@ -6,14 +6,17 @@ pair of groups, one from either collection, forms one table key: 2 x 6 groups gi
 36 tables for a third of the hashes.
 
 Texts with equal sets are merged first.  In each table bucket every member is first
-compared with two members only, which differ from table to table: each text is checked
+compared with two members only, those with the smallest and the largest id: each text is checked
 against its likeliest partner, then against every partner that is still in another
 component.  Large buckets that still hold several components are then compared with
 their central member, which joins copies edited independently of each other.  At last
 every two texts that share a bucket but no component are compared, first by sketches of
-1,024 bits.  A group that hangs together is so joined before its pairs are formed; only
+4,096 bits.  A group that hangs together is so joined before its pairs are formed; only
 texts that meet, look alike and are not linked cost a check for each pair.  A link
 counts only if the full sets reach the wanted similarity.
+
+Two texts that share no bucket are not compared.  For a pair at 85% similarity the chance of that is 0.09%, at
+80% it is 0.44%, and it falls quickly above.
 """
 
 from __future__ import annotations
@@ -36,7 +39,10 @@ HASHES_PER_GROUP = 2
 N_HASHES = 2 * GROUPS * HASHES_PER_GROUP
 MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, N_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SMALL_BUCKET = 32
-SKETCH_BITS = 1024
+SKETCH_BITS = 4096
+FIRST_BITS = 1024
+"""Bits of a sketch that are compared for every pair of a bucket; the rest only where these agree."""
+
 ROW_SHIFT = np.uint64(54)
 ELEMENT = np.uint64(2**54 - 1)
 SKETCH_MULTIPLIERS = np.random.default_rng(8).integers(1, 2**63, SKETCH_BITS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -84,7 +90,7 @@ def signatures(size: int):
 
 
 def sketches(size: int):
-    """Task function: one bit of each of 1,024 further minimum hashes, packed into 16 integers a text."""
+    """Task function: one bit of each of ``SKETCH_BITS`` further minimum hashes, packed into integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in slices(batch["text"]):
@@ -151,10 +157,12 @@ def equal_hashes(a: str, b: str) -> F.Column:
 
 
 def bucket_ends(rows: DataFrame, *more: F.Column) -> DataFrame:
-    """The two members of each bucket that all others meet first, as ``low`` and ``high``."""
-    order = F.col("id").bitwiseXOR(F.shiftrightunsigned("key", 1))
-    return rows.groupBy("key").agg(F.min(order).alias("low"), F.max(order).alias("high"), *more).where("low < high") \
-        .withColumns({end: F.col(end).bitwiseXOR(F.shiftrightunsigned("key", 1)) for end in ("low", "high")})
+    """The two members of each bucket that all others meet first: the smallest id ``low`` and the largest ``high``.
+
+    A group of alike texts shares many buckets.  As the same few members are the ends of most of them,
+    each text of the group has few partners, however large the group is.
+    """
+    return rows.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), *more).where("low < high")
 
 
 def candidate_pairs(distinct: DataFrame, percent: int) -> DataFrame:
@@ -190,8 +198,8 @@ def unmet_members(distinct: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def differing_bits() -> F.Column:
-    """In how many bits the columns ``sketch`` and ``sketch_other`` differ."""
-    return sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_other")[i])) for i in range(SKETCH_BITS // 64))
+    """In how many of the first bits the columns ``sketch`` and ``sketch_other`` differ."""
+    return sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_other")[i])) for i in range(FIRST_BITS // 64))
 
 
 def central_members(members: DataFrame) -> DataFrame:
@@ -203,9 +211,12 @@ def central_members(members: DataFrame) -> DataFrame:
 
 def alike(percent: int) -> F.Column:
     """Whether two sketches differ in few enough bits: up to 4.5 standard deviations over the wanted similarity's."""
-    share = (1 - percent / 100) / 2
-    most = math.ceil(SKETCH_BITS * share + 4.5 * math.sqrt(SKETCH_BITS * share * (1 - share)))
-    return differing_bits() <= most
+    def most(bits: int) -> int:
+        share = (1 - percent / 100) / 2
+        return math.ceil(bits * share + 4.5 * math.sqrt(bits * share * (1 - share)))
+
+    every = F.zip_with("sketch", "sketch_other", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return (differing_bits() <= most(FIRST_BITS)) & (F.aggregate(every, F.lit(0), lambda n, more: n + more) <= most(SKETCH_BITS))
 
 
 def join_rest(texts: DataFrame, distinct: DataFrame, known: DataFrame, size: int, percent: int) -> DataFrame:

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.llm.storage import small_side, stored
@@ -101,16 +101,16 @@ def part_lists(column: pa.Array) -> list:
     return [x.values.to_numpy(zero_copy_only=False) if x.is_valid else None for x in column]
 
 
-def cleaned(length: int, half: int):
-    """Task function: each text without its repeated passages, and the counts."""
+def cleaned(length: int, half: int, keep_spacing: bool):
+    """Task function: each text without its repeated passages, the counts and the row's other columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in slices(batch["text"]):
-                yield clean_slice(batch.slice(low, high - low), length, half)
+                yield clean_slice(batch.slice(low, high - low), length, half, keep_spacing)
     return run
 
 
-def clean_slice(batch: pa.RecordBatch, length: int, half: int) -> pa.RecordBatch:
+def clean_slice(batch: pa.RecordBatch, length: int, half: int, keep_spacing: bool) -> pa.RecordBatch:
     parts = part_lists(batch["parts"])
     words = words_of(batch["text"], hashed=any(x is not None for x in parts))
     covered = np.zeros(int(words.bounds[-1]) + 1, np.int32)
@@ -127,16 +127,19 @@ def clean_slice(batch: pa.RecordBatch, length: int, half: int) -> pa.RecordBatch
     data = words.data.tobytes()
     kept = []
     for i, (first, last) in enumerate(zip(words.bounds[:-1], words.bounds[1:], strict=True)):
+        if keep_spacing and not removed[i]:
+            kept.append(data[words.offsets[i]:words.offsets[i + 1]] if batch["text"][i].is_valid else None)
+            continue
         at = np.flatnonzero(~gone[first:last]) + first
         kept.append(b" ".join([data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)]))
     return pa.RecordBatch.from_arrays([
         batch["id"], pa.array(kept, pa.binary()).cast(pa.string()), pa.array(counts.astype(np.int64)),
-        pa.array(removed.astype(np.int64)),
-    ], ["id", "kept", "n_words", "n_removed"])
+        pa.array(removed.astype(np.int64)), batch["beside"],
+    ], ["id", "kept", "n_words", "n_removed", "beside"])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
+                             keep_spacing: bool = False, beside: Column | None = None) -> DataFrame:
     """Take every passage of ``length`` words that starts in two or more places out of the texts.
 
     Returns one row per input row: the id, ``kept`` (the remaining words joined by one
@@ -145,6 +148,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
     null.  A null or empty text, or one shorter than a passage, loses nothing; ``kept`` is
     then its words, or ''.  An empty table gives an empty result.  Other columns are not
     read, so their names cannot clash.
+
+    With ``keep_spacing`` a text that loses nothing is returned as it is, null included.  ``beside`` is a column
+    to return with the result, as ``beside``, which saves a join back to ``docs``.
     """
     if length < 2:
         raise ValueError("a passage has two words at least")
@@ -171,12 +177,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
     single = stored(found.groupBy("passage").agg(F.count("*").alias("n"), F.max("id").alias("id"),
                                                  F.max("at").alias("at"))
                     .where("n = 1").groupBy("id").agg(F.collect_list("at").alias("single")), "single-passages")
-    marked = (texts.join(side, "id", "left")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                       (F.lit(False) if beside is None else beside).alias("beside"))
+    marked = (rows.join(side, "id", "left")
               .join(small_side(single, 32 + 4 * F.size("single")), "id", "left")
               .join(small_side(copies, F.lit(20)), "id", "left")
-              .select("id", "text", "parts", "single", F.col("stands").isNotNull().alias("copied")))
-    return marked.mapInArrow(cleaned(length, half), f"id {kind}, kept string, n_words long, n_removed long") \
-        .withColumnRenamed("id", id_col)
+              .select("id", "text", "parts", "single", F.col("stands").isNotNull().alias("copied"), "beside"))
+    carried = marked.schema["beside"].dataType.simpleString()
+    found = marked.mapInArrow(cleaned(length, half, keep_spacing),
+                              f"id {kind}, kept string, n_words long, n_removed long, beside {carried}")
+    return (found.drop("beside") if beside is None else found).withColumnRenamed("id", id_col)
 
 
 def repeated_passage_digest(spark: SparkSession, tables: str) -> DataFrame:
