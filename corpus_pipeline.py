@@ -20,34 +20,60 @@ from fareloom.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that a quality rule rejects."""
-    return apply_rules(docs).where("rejected_by is null").drop("rejected_by")
+    """Drop documents that a quality rule rejects.
+
+    A null or empty text is rejected.  Repeated rows are judged alike and stay repeated; an empty table stays empty.
+    """
+    return apply_rules(docs.select("text", F.struct("*").alias("row"))).where("rejected_by is null").select("row.*")
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one of the rows that share a ``doc_id``; only such rows are shuffled."""
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    side = small_side(repeated, F.lit(16))
+    return docs.join(side, "doc_id", "left_anti").select(docs.columns) \
+        .unionByName(docs.join(side, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of documents that are 80% alike in five-word shingles, keep the one with the smallest id."""
+    """Of documents that are 80% alike in five-word shingles, keep the one with the smallest id.
+
+    Of rows with the same ``doc_id`` one is kept, and none without an id.  A null or empty text is like no other and stays.
+    """
+    docs = one_row_per_id(docs.where("doc_id is not null"))
     dropped = stored(near_duplicates(docs).where("not kept").select("doc_id"), "duplicate-ids")
     return docs.join(small_side(dropped, F.lit(16)), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Take passages of 50 words found in two or more places out; texts without any stay as they are."""
-    cut = stored(remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", "kept"), "cut-texts")
-    text = F.coalesce("kept", "text")
-    return docs.join(small_side(cut, 32 + F.octet_length("kept")), "doc_id", "left") \
-        .withColumns({"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}) \
-        .where("kept is null or kept <> ''").select(docs.columns)
+    """Take passages of 50 words found in two or more places out; texts without any stay as they are.
+
+    Ids must be unique, as the stage before leaves them.  A text that is repeated in full is dropped, a null or
+    empty one stays.
+    """
+    beside = F.struct(*[c for c in docs.columns if c != "text"])
+    left = remove_repeated_passages(docs, keep_spacing=True, beside=beside).where("n_removed = 0 or kept <> ''")
+    columns = {c: F.col("beside")[c] for c in docs.columns if c != "text"} | {"text": F.col("kept")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Repeat or drop documents so that sources have their weights' shares of all words."""
+    """Repeat or drop documents so that sources have their weights' shares of all words.
+
+    Ids must be unique, as earlier stages leave them.  Documents without a source are a source of their own.  Texts without
+    words, null ones included, come once or not at all, by their source's share.
+    """
     copies = stored(mixture(docs, alternating_weights(docs)).select("doc_id", "copies"), "document-copies")
-    return docs.join(small_side(copies, F.lit(24)), "doc_id") \
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(docs.columns)
+    return docs.select("doc_id", F.struct("*").alias("row")).join(small_side(copies, F.lit(24)), "doc_id") \
+        .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Pieces of all documents in training sequences of 1,024 tokens."""
+    """Pieces of all documents in training sequences of 1,024 tokens; a null or empty text is its end token alone."""
     return pack_sequences(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
 
 
