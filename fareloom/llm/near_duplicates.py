@@ -220,7 +220,10 @@ def alike(percent: int) -> F.Column:
 
 
 def join_rest(texts: DataFrame, distinct: DataFrame, known: DataFrame, size: int, percent: int) -> DataFrame:
-    """Components after every two texts that share a bucket are in one component or have been checked."""
+    """Components after every two texts that share a bucket are in one component or have been checked.
+
+    Two texts often share several buckets; only the first of these returns the pair.
+    """
     unmet = stored(unmet_members(distinct, known), "unmet-members")
     if unmet.isEmpty():
         return known
@@ -234,10 +237,13 @@ def join_rest(texts: DataFrame, distinct: DataFrame, known: DataFrame, size: int
     pairs = large.join(centres, "key").where("id <> other").select("id", "other").distinct()
     known = joined(known, verified(texts, stored(pairs, "central-pairs"), size, percent))
 
-    members = stored(still_mixed(with_component(unmet, known)), "mixed-buckets").join(sketched, "id")
-    others = members.select("key", *[F.col(c).alias(f"{c}_other") for c in ("id", "component", "sketch")])
-    pairs = members.join(others, "key").where("id > id_other and component <> component_other").where(alike(percent)) \
-        .select("id", F.col("id_other").alias("other")).distinct()
+    mixed = stored(still_mixed(with_component(unmet, known)), "mixed-buckets")
+    keys = mixed.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    members = mixed.join(sketched, "id").join(small_side(stored(keys, "keys-of-members"), 24 + 8 * F.size("keys")), "id")
+    others = members.select("key", *[F.col(c).alias(f"{c}_other") for c in ("id", "component", "sketch", "keys")])
+    met_first = F.array_min(F.array_intersect("keys", "keys_other")) == F.col("key")
+    pairs = members.join(others, "key").where("id > id_other and component <> component_other").where(alike(percent) & met_first) \
+        .select("id", F.col("id_other").alias("other"))
     return joined(known, verified(texts, stored(pairs, "pairs-apart"), size, percent))
 
 
