@@ -29,19 +29,28 @@ BLOCK_FIELDS = "shard int, first long, doc_ids array<long>, lengths array<long>"
 
 
 def raw_blocks(path: str, end_id: int):
-    """Task function: ids of consecutive texts, one block for each slice of text."""
+    """Task function: ids of consecutive texts, one block for each slice of text.
+
+    A last row without a block holds in ``uses`` how often each id occurs in the task's blocks.
+    """
+    fields = pa.schema([("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                        ("lengths", pa.list_(pa.int64())), ("width", pa.int32()), ("ids", pa.binary()),
+                        ("uses", pa.list_(pa.int64()))])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, first = TaskContext.get().partitionId(), 0
+        shard, first, uses = TaskContext.get().partitionId(), 0, np.zeros(0, np.int64)
         for batch in batches:
             for low, high in slices(batch["text"], SLICE_BYTES // 2, max_rows=100_000):
                 tokens = with_end(encoder(path).encode(batch["text"][low:high]), end_id)
                 narrow = tokens.ids.astype("<u2" if len(tokens.ids) == 0 or tokens.ids.max() < 2**16 else "<u4")
                 yield pa.RecordBatch.from_pylist([{
                     "shard": shard, "first": first, "doc_ids": batch["id"][low:high].to_pylist(),
-                    "lengths": np.diff(tokens.bounds), "width": narrow.itemsize, "ids": narrow.tobytes()}],
-                    pa.schema([("shard", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                               ("lengths", pa.list_(pa.int64())), ("width", pa.int32()), ("ids", pa.binary())]))
+                    "lengths": np.diff(tokens.bounds), "width": narrow.itemsize, "ids": narrow.tobytes()}], fields)
                 first += len(tokens.ids)
+                more = np.bincount(tokens.ids, minlength=len(uses))
+                more[:len(uses)] += uses
+                uses = more
+        yield pa.RecordBatch.from_pylist([{"uses": uses}], fields)
     return run
 
 
@@ -49,18 +58,6 @@ def ids_of(row: dict) -> np.ndarray:
     return np.frombuffer(row["ids"], f"<u{row['width']}").astype(np.int64)
 
 
-def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: how often each token id occurs in the task's blocks."""
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for i in range(len(batch)):
-            seen = np.bincount(ids_of(batch.slice(i, 1).to_pylist()[0]), minlength=len(total))
-            seen[:len(total)] += total
-            total = seen
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
-
-
 def coded_blocks(lengths: bytes):
     """Task function: blocks with their ids Huffman-coded."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,16 +100,17 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, id
     """
     ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .repartitionByRange("id").sortWithinPartitions("id")
-    blocks = stored(ordered.mapInArrow(raw_blocks(tokenizer, end_id), f"{BLOCK_FIELDS}, width int, ids binary"),
-                    "token-blocks")
-    counted = blocks.select("width", "ids").mapInArrow(count_ids, "token long, n long") \
+    encoded = stored(ordered.mapInArrow(
+        raw_blocks(tokenizer, end_id), f"{BLOCK_FIELDS}, width int, ids binary, uses array<long>"), "token-blocks")
+    counted = encoded.select(F.posexplode("uses").alias("token", "n")).where("n > 0") \
         .groupBy("token").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r["token"] for r in counted), default=0) + 1, np.int64)
     for row in counted:
         counts[row["token"]] = row["n"]
     lengths = huffman.limited_lengths(counts)
     docs.sparkSession.createDataFrame([(lengths.tobytes(),)], "lengths binary").write.parquet(f"{path}/code")
-    blocks.mapInArrow(coded_blocks(lengths.tobytes()), f"{BLOCK_FIELDS}, bits binary, checkpoints array<long>") \
+    encoded.where("shard is not null").drop("uses") \
+        .mapInArrow(coded_blocks(lengths.tobytes()), f"{BLOCK_FIELDS}, bits binary, checkpoints array<long>") \
         .write.option("compression", "uncompressed").parquet(f"{path}/blocks")
 
 

@@ -8,6 +8,8 @@ unchanged, and the pieces recur so often that few ever reach the tokenizer.
 from __future__ import annotations
 
 import os
+import re
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +19,11 @@ from fareloom.llm.text import IS_SPACE, text_buffers
 
 MAX_PIECES = 600_000
 SLICE_BYTES = 6_000_000
+WORDS_AT_ONCE = 100
+PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+SPACE = "Ġ"
+"""How byte-level vocabularies write a space."""
 
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[ord("A"):ord("Z") + 1] = IS_LETTER[ord("a"):ord("z") + 1] = True
@@ -54,21 +61,40 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary, suffix = self.tokenizer.get_vocab(), self.tokenizer.model.end_of_word_suffix
+        self.by_end = bool(suffix)
+        self.marks = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.marks[[i for token, i in vocabulary.items()
+                    if (token.endswith(suffix) if suffix else token.startswith(SPACE))]] = True
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.flat, self.starts, self.used = np.zeros(1024, np.uint32), np.zeros(1, np.int64), 0
 
-    def learn(self, pieces: list[str]) -> None:
-        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each has."""
+        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        need = self.used + int(sizes.sum())
+        return np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum())), sizes
+
+    def ids_of_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for plain words, many to a call: the vocabulary marks the ids that start or end a word."""
+        ids, _ = self.ids(["".join(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)])
+        marked = np.flatnonzero(self.marks[ids])
+        sizes = np.diff(marked, prepend=-1) if self.by_end else np.diff(marked, append=len(ids))
+        return (ids, sizes) if len(sizes) == len(words) and sizes.sum() == len(ids) else self.ids(words)
+
+    def learn(self, pieces: list[str]) -> None:
+        words = [x for x in pieces if PLAIN_WORD.fullmatch(x)]
+        others = [x for x in pieces if not PLAIN_WORD.fullmatch(x)]
+        ids, sizes = map(np.concatenate, zip(self.ids_of_words(words), self.ids(others), strict=True))
+        need = self.used + len(ids)
         if need > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros(max(need, 2 * len(self.flat)) - len(self.flat), np.uint32)])
-        self.flat[self.used:need] = np.fromiter((i for x in encoded for i in x), np.uint32, need - self.used)
+        self.flat[self.used:need] = ids
         self.starts = np.concatenate([self.starts, self.used + np.cumsum(sizes)])
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces)), strict=True))
+        self.known.update(zip(chain(words, others), range(len(self.known), len(self.known) + len(pieces)), strict=True))
         self.used = need
 
     def encode(self, texts: pa.Array) -> Tokens:
