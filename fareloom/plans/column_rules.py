@@ -85,7 +85,7 @@ def search(trips: DataFrame, max_error: float = 0.05, longest: int = 2) -> dict[
     """Rules with an error of at most ``max_error`` and less than half that of every shorter rule.
 
     Rules that must err in more than ``2 * max_error`` of their rows are not counted: they are not listed, and any longer
-    rule that may be listed beats them.  Where a shorter rule is never broken, the longer one is not either.
+    rule that may be listed beats them.  On the last level ``max_error`` is enough.  Where a shorter rule is never broken, the longer one is not either.
     """
     known = measured(trips, [Rule((), c) for c in COLUMNS], {})
     if not known:
@@ -96,7 +96,8 @@ def search(trips: DataFrame, max_error: float = 0.05, longest: int = 2) -> dict[
         for rule in rules:
             if unbroken := [known[r] for r in rule.shorter() if r in known and not known[r].error]:
                 known[rule] = unbroken[0]
-        rules = [r for r in rules if r not in known and not hopeless(r, known, 2 * max_error)]
+        most = 2 * max_error if level < longest else max_error
+        rules = [r for r in rules if r not in known and not hopeless(r, known, most)]
         if rules:
             known |= measured(trips, rules, sizes if level < longest else {})
 
