@@ -58,6 +58,20 @@ def ids_of(row: dict) -> np.ndarray:
     return np.frombuffer(row["ids"], f"<u{row['width']}").astype(np.int64)
 
 
+def summed_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: how often each token id occurs, one row per id, from the ``uses`` of several tasks."""
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        for row in batch["uses"]:
+            more = row.values.to_numpy().copy()
+            if len(more) < len(total):
+                total, more = more, total
+            more[:len(total)] += total
+            total = more
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
+
+
 def coded_blocks(lengths: bytes):
     """Task function: blocks with their ids Huffman-coded."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +116,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int, id
         .repartitionByRange("id").sortWithinPartitions("id")
     encoded = stored(ordered.mapInArrow(
         raw_blocks(tokenizer, end_id), f"{BLOCK_FIELDS}, width int, ids binary, uses array<long>"), "token-blocks")
-    counted = encoded.select(F.posexplode("uses").alias("token", "n")).where("n > 0") \
+    counted = encoded.select("uses").where("uses is not null").mapInArrow(summed_uses, "token long, n long") \
         .groupBy("token").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r["token"] for r in counted), default=0) + 1, np.int64)
     for row in counted:
