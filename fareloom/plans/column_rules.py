@@ -1,18 +1,23 @@
 """Which trip columns follow from others, and how often each month breaks those rules.
 
 A rule says that trips equal in its determining columns are equal in one more column.  The search goes level by
-level: no determining column, one, then two.  Each level counts all its rules in one pass over the trips, and what
-it finds proves many rules of the next level hopeless before they are counted.
+level: no determining column, one, then two.  What a level finds proves many rules of the next one hopeless.  So does
+each part of the trips: the breaches that its own rows cannot avoid add up, without any exchange of rows.  Only the
+rules that are left are counted over all trips together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareloom.operators.batches import codes
 from fareloom.plans.drift import CODES, MEASURES
 from fareloom.schemas import TRIP_FIELDS
 from fareloom.sources.landing import current_trips
@@ -20,6 +25,8 @@ from fareloom.sources.tables import read_tables
 
 COLUMNS = [c for c in TRIP_FIELDS if c in CODES + MEASURES]
 RULE_SCHEMA = "determined_by string, column_name string, partition_date date, month_error double, total_error double"
+PART_ROWS = 500_000
+"""Trips that a task counts at once: larger parts prove more rules hopeless, smaller ones need less memory."""
 
 
 class Rule(NamedTuple):
@@ -47,12 +54,79 @@ def value_key(name: str) -> Column:
     return F.xxhash64(value, F.col(name).isNull()).alias(name)
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of about ``PART_ROWS`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= PART_ROWS:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
+def row_numbers(part: pa.Table, sets: set[tuple[str, ...]]) -> dict[tuple[str, ...], np.ndarray]:
+    """For each set of columns a number per row, counted from 0: the same for rows equal in all of them."""
+    single = {c: codes(part[c]).astype("int64") for c in {c for columns in sets for c in columns}}
+    found = {}
+    for columns in sets:
+        numbers = np.zeros(len(part), "int64")
+        for c in columns:
+            numbers = codes(pa.chunked_array([numbers * (single[c].max() + 1) + single[c]])).astype("int64")
+        found[columns] = numbers
+    return found
+
+
+def fewest_breaks(groups: np.ndarray, values: np.ndarray) -> int:
+    """Rows that differ from the commonest value of their group; both are numbered from 0."""
+    width, height = int(values.max()) + 1, int(groups.max()) + 1
+    pairs = groups * width + values
+    if width * height <= 4 * len(pairs):
+        return len(pairs) - int(np.bincount(pairs, minlength=width * height).reshape(height, width).max(axis=1).sum())
+    pairs, n = np.unique(pairs, return_counts=True)
+    starts = np.flatnonzero(np.diff(pairs // width, prepend=-1))
+    return int(n.sum() - np.maximum.reduceat(n, starts).sum())
+
+
+def least_errors(trips: DataFrame, rules: list[Rule]) -> dict[Rule, float]:
+    """For each rule a share of all rows that must break it.
+
+    Rows taken together break a rule at least as often as their parts do one by one, so the parts' breaches add up.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            numbers = row_numbers(part, {r.by for r in rules} | {(r.column,) for r in rules})
+            yield pa.RecordBatch.from_pydict({
+                "rule": pa.array(range(len(rules)), pa.int32()), "rows": pa.array([len(part)] * len(rules), pa.int64()),
+                "breaks": pa.array([fewest_breaks(numbers[r.by], numbers[r.column,]) for r in rules], pa.int64())})
+
+    found = trips.select(*map(value_key, COLUMNS)).mapInArrow(count, "rule int, rows long, breaks long") \
+        .groupBy("rule").agg((F.sum("breaks") / F.sum("rows")).alias("least")).collect()
+    return {rules[r["rule"]]: r["least"] for r in found}
+
+
 def group_counts(trips: DataFrame, rules: list[Rule], *by: str) -> DataFrame:
     """Per rule and group of equal determining columns: ``n`` rows, ``most`` with the commonest value, ``values``."""
-    rows = trips.select(*by, *map(value_key, COLUMNS)).select(*by, F.inline(F.array(*[
-        F.struct(F.lit(i).alias("rule"), F.xxhash64(*rule.by).alias("equal") if rule.by else F.lit(0).cast("long").alias("equal"),
-                 F.col(rule.column).alias("value")) for i, rule in enumerate(rules)])))
-    return rows.groupBy(*by, "rule", "equal", "value").agg(F.count("*").alias("n")) \
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            numbers = row_numbers(part, {(*by, *r.by, r.column) for r in rules})
+            keys = {c: part[c].to_numpy() for c in COLUMNS}
+            for i, rule in enumerate(rules):
+                number = numbers[*by, *rule.by, rule.column]
+                n = np.bincount(number)
+                row = np.empty(len(n), "int64")
+                row[number] = np.arange(len(part))  # any row of each group with one value stands for the others
+                equal = np.zeros(len(n), "int64")
+                for c in rule.by:
+                    equal = equal * 0x1E3779B97F4A7C15 + keys[c][row]  # the keys are hashes, and so is this
+                yield pa.RecordBatch.from_pydict({
+                    **{c: part[c].take(pa.array(row)).combine_chunks() for c in by}, "rule": pa.array(np.full(len(n), i, "int32")),
+                    "equal": pa.array(equal), "value": pa.array(keys[rule.column][row]), "n": pa.array(n.astype("int64"))})
+
+    rows = trips.select(*by, *map(value_key, COLUMNS))
+    schema = ", ".join([*(f"{c} {rows.schema[c].dataType.simpleString()}" for c in by), "rule int, equal long, value long, n long"])
+    return rows.mapInArrow(count, schema).groupBy(*by, "rule", "equal", "value").agg(F.sum("n").alias("n")) \
         .groupBy(*by, "rule", "equal").agg(F.sum("n").alias("n"), F.max("n").alias("most"), F.count("*").alias("values"))
 
 
@@ -98,6 +172,8 @@ def search(trips: DataFrame, max_error: float = 0.05, longest: int = 2) -> dict[
                 known[rule] = unbroken[0]
         most = 2 * max_error if level < longest else max_error
         rules = [r for r in rules if r not in known and not hopeless(r, known, most)]
+        least = least_errors(trips, rules) if rules else {}
+        rules = [r for r in rules if least[r] <= most]
         if rules:
             known |= measured(trips, rules, sizes if level < longest else {})
 

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from fareloom.plans import column_rules
 from fareloom.plans.column_rules import COLUMNS, monthly_errors, search
 from fareloom.plans.common import current_inputs
 from fareloom.plans.drift import CODES
@@ -59,3 +60,15 @@ def test_constant_columns_nulls_and_zeros(spark):
     names = {key[:2] for key in check(trips)}
     assert {("", "tip_amount"), ("VendorID", "fare_amount"), ("VendorID,PULocationID", "total_amount")} <= names
     assert monthly_errors(trips.limit(0), search(trips.limit(0))).count() == 0
+
+
+def test_few_rules_are_counted_over_all_trips_together(spark, monkeypatch):
+    """Parts of the trips prove most rules hopeless, so their groups never leave the tasks."""
+    day = T(2026, 1, 5, 10)
+    rows = [trip(i % 3, day, day, pu=i % 5, do=i % 4, total=float(i * i % 101), fare=float(i * 7 % 97)) for i in range(2000)]
+    trips = frames(spark, rows, [])[0].selectExpr("*", "date'2026-01-01' as partition_date")
+    counted = []
+    measured = column_rules.measured
+    monkeypatch.setattr(column_rules, "measured", lambda trips, rules, sizes: counted.append(rules) or measured(trips, rules, sizes))
+    check(trips)
+    assert not [r for r in sum(counted[1:], []) if r.column in ("total_amount", "fare_amount")]
