@@ -197,16 +197,22 @@ def unmet_members(distinct: DataFrame, known: DataFrame) -> DataFrame:
     return rows.join(buckets, "key").where("id <> low and id <> high").select("key", "id")
 
 
-def differing_bits() -> F.Column:
-    """In how many of the first bits the columns ``sketch`` and ``sketch_other`` differ."""
-    return sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_other")[i])) for i in range(FIRST_BITS // 64))
+def differing_bits(other: F.Column) -> F.Column:
+    """In how many of the first bits the column ``sketch`` differs from another sketch."""
+    return sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(other[i])) for i in range(FIRST_BITS // 64))
+
+
+def some_sketches(members: DataFrame) -> DataFrame:
+    """``(key, sketches)``: the first bits of about eight random members of each bucket, in one row."""
+    return members.where(F.pmod(F.xxhash64("key", "id"), F.col("n")) < 8) \
+        .groupBy("key").agg(F.collect_list(F.slice("sketch", 1, FIRST_BITS // 64)).alias("sketches"))
 
 
 def central_members(members: DataFrame) -> DataFrame:
     """``(key, other)``: the member of each bucket whose sketch is nearest to about eight random members'."""
-    some = members.where(F.pmod(F.xxhash64("key", "id"), F.col("n")) < 8).select("key", F.col("sketch").alias("sketch_other"))
-    return members.join(some, "key").groupBy("key", "id").agg(F.sum(differing_bits()).alias("bits")) \
-        .groupBy("key").agg(F.min(F.struct("bits", "id")).alias("nearest")).select("key", F.col("nearest.id").alias("other"))
+    bits = F.aggregate("sketches", F.lit(0), lambda n, other: n + differing_bits(other))
+    return members.join(some_sketches(members), "key").groupBy("key").agg(F.min(F.struct(bits.alias("bits"), "id")).alias("nearest")) \
+        .select("key", F.col("nearest.id").alias("other"))
 
 
 def alike(percent: int) -> F.Column:
@@ -216,7 +222,7 @@ def alike(percent: int) -> F.Column:
         return math.ceil(bits * share + 4.5 * math.sqrt(bits * share * (1 - share)))
 
     every = F.zip_with("sketch", "sketch_other", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    return (differing_bits() <= most(FIRST_BITS)) & (F.aggregate(every, F.lit(0), lambda n, more: n + more) <= most(SKETCH_BITS))
+    return (differing_bits(F.col("sketch_other")) <= most(FIRST_BITS)) & (F.aggregate(every, F.lit(0), lambda n, more: n + more) <= most(SKETCH_BITS))
 
 
 def join_rest(texts: DataFrame, distinct: DataFrame, known: DataFrame, size: int, percent: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fareloom.llm import huffman
 from fareloom.llm.language_model import log_probability, score_texts, with_whole_words
-from fareloom.llm.near_duplicates import near_duplicates
+from fareloom.llm.near_duplicates import FIRST_BITS, central_members, near_duplicates, some_sketches
 from fareloom.llm.packing import pack_sequences, packing_plan
 from fareloom.llm.quality import apply_rules, window_words, words
 from fareloom.llm.repeated_passages import remove_repeated_passages
@@ -98,6 +98,21 @@ def test_copies_edited_independently_form_one_group(spark):
     assert {r.component_id for r in near_duplicates(copies, 3, 85).select("component_id").distinct().collect()} == {1}
 
 
+def test_members_of_a_large_bucket_meet_its_random_members_in_one_row(spark):
+    rng = random.Random(5)
+    words = FIRST_BITS // 64
+    rows = [(key, i, 200, [rng.getrandbits(63) for _ in range(words)]) for key in (1, 2) for i in range(200)]
+    members = spark.createDataFrame(rows, "key long, id long, n long, sketch array<long>")
+    some = {r.key: r.sketches for r in some_sketches(members).collect()}
+    assert members.join(some_sketches(members), "key").count() == len(rows)
+
+    def distance(row):
+        return sum((a ^ b).bit_count() for other in some[row[0]] for a, b in zip(row[3], other, strict=True))
+
+    want = {key: min((distance(r), r[1]) for r in rows if r[0] == key)[1] for key in (1, 2)}
+    assert {r.key: r.other for r in central_members(members).collect()} == want
+
+
 def test_token_file_and_packing_return_every_id(spark, docs, empty, tmp_dir):
     from tokenizers import Tokenizer
 
