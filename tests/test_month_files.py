@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from fareloom.plans.loads import export_month_files, listed_months
+from pyspark.sql import functions as F
+
+from fareloom.plans.loads import export_month_files, listed_months, one_month_each
 from fareloom.sources.landing import current_trips
 from tests.helpers import edge_case_tables
 
@@ -21,6 +24,17 @@ def test_a_month_that_lost_its_rows_leaves_no_old_file_readable(spark, tmp_dir):
     assert spark.read.parquet(os.path.join(tmp_dir, files[1])).count() == 3
 
 
+def test_each_month_is_written_from_a_partition_of_its_own(spark, tmp_dir):
+    months = [dt.date(2025, m, 1) for m in range(1, 13)]
+    rows = spark.createDataFrame([(i, m) for m in months for i in range(m.month)], "n long, partition_date date")
+    held = one_month_each(rows, "partition_date", months).groupBy(F.spark_partition_id().alias("p")) \
+        .agg(F.collect_set("partition_date").alias("months")).collect()
+    assert {r.p: r.months for r in held} == {i: [m] for i, m in enumerate(months)}
+    files = export_month_files(rows, tmp_dir)
+    assert [spark.read.parquet(f).count() for f in files] == list(range(1, 13))
+    assert spark.read.parquet(files[0]).columns == ["n"]
+
+
 def test_one_month_pushes_its_delivery_range_into_the_scan(spark, tmp_dir):
     trips, deliveries, _, _ = edge_case_tables(spark)
     trips.write.parquet(os.path.join(tmp_dir, "trips"))
