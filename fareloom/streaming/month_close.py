@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.months import file_month, month_end, pickup_date
 from fareloom.functions.predicates import finite_or_null, is_valid_trip
 from fareloom.sources import fs
-from fareloom.streaming.sources import run_available, trip_stream
+from fareloom.streaming.sources import run_available
 
 FIGURES_SCHEMA = "delivery_id long, pickup_date date, trips long, revenue double"
 LEDGER_SCHEMA = ("partition_date date, pickup_date date, booked_by long, trips_added long, trips_removed long, "
@@ -93,14 +93,13 @@ def close_months(spark: SparkSession, landing_dir: str, listing_path: str, ledge
     Run it again whenever files have landed, in the order of their delivery.  Each micro-batch stores its figures in its
     own folder, so a repeated one changes nothing.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: str) -> None:
         valid = F.when(is_valid_trip(), 1)
         batch.groupBy("delivery_id", pickup_date().alias("pickup_date")).agg(
             F.count(valid).alias("trips"), F.coalesce(F.sum(F.when(is_valid_trip(), finite_or_null("total_amount"))), F.lit(0.0))
             .alias("revenue")).write.mode("overwrite").parquet(f"{ledger_dir}/figures/batch={batch_id}")
 
-    stream = trip_stream(spark, landing_dir, max_files_per_trigger)
-    run_available(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    run_available(spark, landing_dir, checkpoint, apply, max_files_per_trigger)
     book(spark, spark.read.parquet(listing_path), ledger_dir, close_days=close_days)
     return read_ledger(spark, ledger_dir)
 
