@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fareloom.functions.months import file_month, month_end, pickup_date
 from fareloom.functions.predicates import finite_or_null, is_valid_trip
 from fareloom.sources import fs
-from fareloom.streaming.sources import run_available
+from fareloom.streaming.sources import in_one_task, run_available
 
 FIGURES_SCHEMA = "delivery_id long, pickup_date date, trips long, revenue double"
 LEDGER_SCHEMA = ("partition_date date, pickup_date date, booked_by long, trips_added long, trips_removed long, "
@@ -95,11 +95,12 @@ def close_months(spark: SparkSession, landing_dir: str, listing_path: str, ledge
     """
     def apply(batch: DataFrame, batch_id: str) -> None:
         valid = F.when(is_valid_trip(), 1)
-        batch.groupBy("delivery_id", pickup_date().alias("pickup_date")).agg(
+        in_one_task(batch, max_files_per_trigger).groupBy("delivery_id", pickup_date().alias("pickup_date")).agg(
             F.count(valid).alias("trips"), F.coalesce(F.sum(F.when(is_valid_trip(), finite_or_null("total_amount"))), F.lit(0.0))
             .alias("revenue")).write.mode("overwrite").parquet(f"{ledger_dir}/figures/batch={batch_id}")
 
-    run_available(spark, landing_dir, checkpoint, apply, max_files_per_trigger)
+    run_available(spark, landing_dir, checkpoint, apply, max_files_per_trigger,
+                  ["delivery_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "total_amount"])
     book(spark, spark.read.parquet(listing_path), ledger_dir, close_days=close_days)
     return read_ledger(spark, ledger_dir)
 
